@@ -11,8 +11,10 @@ Records are rebuilt without ever sending a whole file to one task: the lines
 are cut into fixed-size buckets of positions, a small per-bucket summary
 carries the last separator of all earlier buckets into each bucket, and a
 running maximum inside each bucket gives every line the position of the
-separator that opened its record. The only wide step is then one group-by on
-(file, record start), which gathers each record's own lines.
+separator that opened its record. Each line is then parsed on its own in
+generated code, and one group-by on (file, record start) folds a record's
+lines with typed aggregates: validity flags, the header and the ordered
+list of file changes.
 """
 
 from __future__ import annotations
@@ -50,117 +52,127 @@ def select_log_lines(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame
     return lines.where(is_read_file("log_file", suffix))
 
 
-def records_from_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Group the lines of commit-log files into records.
+def tag_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Give every non-empty, non-separator line its record and role.
 
-    ``lines`` has log_file, line_no, line. Returns one row per non-empty
-    record: log_file, rec_start (position of the opening separator, null for
-    text before a file's first separator), first_line_no (position of its
-    first non-empty line) and lines, the record's non-empty lines as
-    array<struct<line_no, text>> in file order with one trailing CR dropped.
+    ``lines`` has log_file, line_no, line. Returns log_file, rec_start (the
+    position of the separator that opened the line's record; null for text
+    before a file's first separator), line_no, text (one trailing CR
+    dropped) and is_header (the line follows a separator directly).
     """
     b = int(bucket_lines)
     x = (lines
          .select("log_file", "line_no", strip_one_cr(F.col("line")).alias("text"))
          .where(F.col("text") != "")
          .withColumn("bucket", F.expr(f"(line_no - pmod(line_no, {b})) div {b}"))
-         .withColumn("sep_no", F.when(F.col("text") == SEPARATOR, F.col("line_no"))))
+         .withColumn("is_sep", F.col("text") == SEPARATOR)
+         .withColumn("sep_no", F.when(F.col("is_sep"), F.col("line_no"))))
 
-    # Last separator of each bucket, then of all buckets before it. The
+    # Per bucket: its last separator and whether its last line is one. The
     # summary has one row per bucket, so even the largest file is small here.
-    summary = x.groupBy("log_file", "bucket").agg(F.max("sep_no").alias("last_sep"))
-    before = (Window.partitionBy("log_file").orderBy("bucket")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = (x.groupBy("log_file", "bucket")
+               .agg(F.max("sep_no").alias("last_sep"),
+                    F.max_by("is_sep", "line_no").alias("ends_with_sep")))
+    by_bucket = Window.partitionBy("log_file").orderBy("bucket")
     marks = summary.select(
         "log_file", "bucket",
         (F.col("bucket") * b - 1).alias("line_no"),
         F.lit(None).cast("string").alias("text"),
-        F.max("last_sep").over(before).alias("sep_no"),
+        F.coalesce(F.lag("ends_with_sep").over(by_bucket), F.lit(False)).alias("is_sep"),
+        F.max("last_sep").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("sep_no"),
         F.lit(True).alias("is_mark"))
 
-    # A mark sorts before every line of its bucket and carries the separator
-    # that is open when the bucket starts.
-    upto = (Window.partitionBy("log_file", "bucket").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = (x.select("log_file", "bucket", "line_no", "text", "sep_no",
-                       F.lit(False).alias("is_mark"))
-              .unionByName(marks)
-              .withColumn("rec_start", F.max("sep_no").over(upto))
-              .where(~F.col("is_mark") & F.col("sep_no").isNull()))
+    # A mark sorts before every line of its bucket and carries what is open
+    # when the bucket starts: the current record and whether a separator
+    # came last.
+    in_bucket = Window.partitionBy("log_file", "bucket").orderBy("line_no")
+    return (x.select("log_file", "bucket", "line_no", "text", "is_sep", "sep_no",
+                     F.lit(False).alias("is_mark"))
+            .unionByName(marks)
+            .select("log_file", "line_no", "text", "is_sep", "is_mark",
+                    F.max("sep_no").over(in_bucket.rowsBetween(Window.unboundedPreceding,
+                                                               Window.currentRow))
+                    .alias("rec_start"),
+                    F.coalesce(F.lag("is_sep").over(in_bucket), F.lit(False)).alias("is_header"))
+            .where(~F.col("is_mark") & ~F.col("is_sep"))
+            .select("log_file", "rec_start", "line_no", "text", "is_header"))
+
+
+def _parse_lines(tagged: DataFrame) -> DataFrame:
+    """Per-line parsing, in the same code-generated stage as the tagging."""
+    text = F.col("text")
+    hdr = F.col("is_header")
+    parts = F.when(~hdr, F.split(text, r"\s+", 3))
+    # get() gives null past the end of a short split instead of failing.
+    a, r, path = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    well_formed = F.coalesce((F.size(parts) == 3) & a.rlike(COUNT_PATTERN)
+                             & r.rlike(COUNT_PATTERN), F.lit(False))
+    binary = well_formed & a.contains("-")
+    text_line = well_formed & ~binary
+    header = F.when(hdr, F.struct(
+        text.rlike(HEADER_PATTERN).alias("ok"),
+        F.regexp_extract(text, HEADER_PATTERN, 1).alias("hash"),
+        F.regexp_extract(text, HEADER_PATTERN, 2).alias("author"),
+        F.regexp_extract(text, HEADER_PATTERN, 3).try_cast("bigint").alias("epoch"),
+        F.regexp_extract(text, HEADER_PATTERN, 4).alias("subject")))
+    return tagged.select(
+        "log_file", "rec_start", "line_no", "text", "is_header",
+        header.alias("header"),
+        (~hdr & (~well_formed | (text_line & ~r.rlike(DIGITS_PATTERN)))).alias("bad_numstat"),
+        (text_line & (a.try_cast("int").isNull() | r.try_cast("int").isNull())).alias("too_big"),
+        binary.alias("binary"),
+        F.when(text_line, F.struct(
+            F.col("line_no"), path.alias("path"), a.try_cast("int").alias("added"),
+            r.try_cast("int").alias("removed"))).alias("change"))
 
-    return (tagged
-            .groupBy("log_file", "rec_start")
-            .agg(F.min("line_no").alias("first_line_no"),
-                 F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines")))
 
+def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
+                          bucket_lines: int = DEFAULT_BUCKET_LINES,
+                          with_text: bool = False) -> DataFrame:
+    """Every record of the read commit-log files, parsed, valid or not.
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse rebuilt records into commit fields, with a reason for bad ones.
-
-    Returns the record key columns plus reason (null for a valid record),
-    the commit columns (meaningful for valid records), binary_dropped and
-    lines (kept for the quarantine's record text).
+    One row per record: log_file, rec_start, first_line_no, reason (null for
+    a valid record), the commit columns, binary_dropped and, with
+    ``with_text``, record_text (its lines joined by a line feed).
     """
-    header = F.col("lines")[0]["text"]
-    body = F.slice(F.col("lines"), 2, F.size("lines") - 1)
-    parsed = F.transform(body, lambda e: F.struct(
-        e["line_no"].alias("line_no"),
-        F.split(e["text"], r"\s+", 3).alias("parts")))
-
-    # Parts are read with get(), which gives null past the end of a short
-    # split instead of failing under ANSI mode.
-    def part(e: Column, i: int) -> Column:
-        return F.get(e["parts"], i)
-
-    def well_formed(e: Column) -> Column:
-        return F.coalesce((F.size(e["parts"]) == 3) & part(e, 0).rlike(COUNT_PATTERN)
-                          & part(e, 1).rlike(COUNT_PATTERN), F.lit(False))
-
-    def binary(e: Column) -> Column:
-        return F.coalesce(part(e, 0).contains("-"), F.lit(False))
-
-    def counts_fit(e: Column) -> Column:
-        return part(e, 0).try_cast("int").isNotNull() & part(e, 1).try_cast("int").isNotNull()
-
-    hash_ = F.regexp_extract(header, HEADER_PATTERN, 1)
-    author = F.regexp_extract(header, HEADER_PATTERN, 2)
-    epoch_digits = F.regexp_extract(header, HEADER_PATTERN, 3)
-    subject = F.regexp_extract(header, HEADER_PATTERN, 4)
-    epoch = epoch_digits.try_cast("bigint")
-
-    bad_numstat = F.exists("body", lambda e: ~well_formed(e)
-                           | (~binary(e) & ~F.coalesce(part(e, 1).rlike(DIGITS_PATTERN),
-                                                        F.lit(False))))
-    out_of_range = (F.exists("body", lambda e: ~binary(e) & ~counts_fit(e))
-                    | F.col("epoch").isNull() | (F.col("epoch") > MAX_EPOCH_SECONDS)
-                    | (C.subject_has_key("subject") & C.subject_story("subject").isNull()))
+    per_line = _parse_lines(tag_lines(select_log_lines(lines, suffix), bucket_lines))
+    aggs = [F.min("line_no").alias("first_line_no"),
+            # A record has one header line; collecting it (rather than first())
+            # keeps every aggregate hash-based, with no sort of the lines.
+            F.get(F.collect_list("header"), 0).alias("h"),
+            F.bool_or("bad_numstat").alias("bad_numstat"),
+            F.bool_or("too_big").alias("too_big"),
+            F.count_if("binary").alias("binary_dropped"),
+            F.array_sort(F.collect_list("change")).alias("changes")]
+    if with_text:
+        aggs.append(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
+    rec = per_line.groupBy("log_file", "rec_start").agg(*aggs)
+
+    subject = F.col("h.subject")
+    epoch = F.col("h.epoch")
+    out_of_range = (F.col("too_big") | epoch.isNull() | (epoch > MAX_EPOCH_SECONDS)
+                    | (C.subject_has_key(subject) & C.subject_story(subject).isNull()))
     reason = (F.when(F.col("rec_start").isNull(), REASONS[0])
-              .when(~F.col("header_ok"), REASONS[1])
-              .when(bad_numstat, REASONS[2])
+              .when(~F.coalesce(F.col("h.ok"), F.lit(False)), REASONS[1])
+              .when(F.col("bad_numstat"), REASONS[2])
               .when(out_of_range, REASONS[3]))
-
-    text_files = F.filter("body", lambda e: ~binary(e))
-    files = F.transform(text_files, lambda e: F.struct(
-        part(e, 2).alias("path"),
-        part(e, 0).try_cast("int").alias("added"),
-        part(e, 1).try_cast("int").alias("removed")))
-
-    staged = records.select(
-        "log_file", "rec_start", "first_line_no", "lines",
-        header.rlike(HEADER_PATTERN).alias("header_ok"),
-        hash_.alias("hash"), author.alias("raw_author"), epoch.alias("epoch"),
-        subject.alias("subject"), parsed.alias("body"))
-    return staged.select(
-        "log_file", "rec_start", "first_line_no", "lines",
-        reason.alias("reason"),
-        "hash",
-        C.commit_author("raw_author").alias("author"),
-        F.when(F.col("epoch") <= MAX_EPOCH_SECONDS, C.commit_time("epoch")).alias("time"),
-        C.subject_project("subject").alias("project"),
-        C.subject_story("subject").alias("story"),
-        C.subject_message("subject").alias("message"),
+    files = F.transform("changes", lambda c: F.struct(
+        c["path"].alias("path"), c["added"].alias("added"), c["removed"].alias("removed")))
+    cols = [
+        "log_file", "rec_start", "first_line_no", reason.alias("reason"),
+        F.col("h.hash").alias("hash"),
+        C.commit_author(F.col("h.author")).alias("author"),
+        F.when(epoch <= MAX_EPOCH_SECONDS, C.commit_time(epoch)).alias("time"),
+        C.subject_project(subject).alias("project"),
+        C.subject_story(subject).alias("story"),
+        C.subject_message(subject).alias("message"),
         files.alias("files"),
-        (F.size("body") - F.size(text_files)).cast("bigint").alias("binary_dropped"))
+        F.col("binary_dropped").cast("bigint").alias("binary_dropped")]
+    if with_text:
+        cols.append(F.array_join(F.transform("lines", lambda e: e["text"]), "\n")
+                    .alias("record_text"))
+    return rec.select(*cols)
 
 
 COMMIT_COLUMNS = ("hash", "author", "time", "project", "story", "message", "files")
@@ -174,12 +186,6 @@ def _fail_on_invalid(parsed: DataFrame) -> DataFrame:
                                F.lit(": "), F.col("reason")))))
 
 
-def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
-                          bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Every record of the read commit-log files, parsed, valid or not."""
-    return parse_records(records_from_lines(select_log_lines(lines, suffix), bucket_lines))
-
-
 def commits_with_origin(lines: DataFrame, strict: bool = False,
                         suffix: str = COMMIT_SUFFIX) -> DataFrame:
     """Valid commits with the file and header position they came from."""
@@ -202,12 +208,9 @@ def ingest_commit_log(lines: DataFrame, strict: bool = False,
 
 def commit_record_quarantine(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame:
     """Records that break the log grammar, with the first reason that applies."""
-    return (parsed_commit_records(lines, suffix)
+    return (parsed_commit_records(lines, suffix, with_text=True)
             .where(F.col("reason").isNotNull())
-            .select("log_file", "first_line_no",
-                    F.array_join(F.transform("lines", lambda e: e["text"]), "\n")
-                    .alias("record_text"),
-                    "reason"))
+            .select("log_file", "first_line_no", "record_text", "reason"))
 
 
 def ingest_file_summary(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame:
