@@ -11,12 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import publish as P
 from .functions import columns as C
 from .plans import activity as A
 from .plans import approx as AP
 from .plans import coupling as CP
 from .plans import issues as I
+from .plans import learning as ML
 from .plans import links as L
+from .plans import renames as RN
 from .plans import reports as R
 from .sources import commit_log as CL
 from .sources import export_folder as X
@@ -310,3 +313,39 @@ def bug_fix_share_per_workspace(spark: SparkSession, folder: str,
 def defects_per_project_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.defects_per_project_summary(latest_issues_table(spark, folder),
                                          commits_table(spark, folder))
+
+
+# Publishing.
+
+def publish_report(spark: SparkSession, folder: str,
+                   report: str = "most_modified_files_in_bug_fixes",
+                   output_root: str | None = None, fmt: str = "json") -> DataFrame:
+    return P.publish_report(spark, folder, report, output_root, fmt)
+
+
+def publish_all_reports(spark: SparkSession, folder: str, output_root: str | None = None,
+                        fmt: str = "json") -> DataFrame:
+    return P.publish_all_reports(spark, folder, None, output_root, fmt)
+
+
+def custom_report(spark: SparkSession, folder: str, output_root: str | None = None,
+                  fmt: str = "json") -> DataFrame:
+    return P.custom_report(spark, folder, P.fixes_per_author, "fixes_per_author",
+                           output_root, fmt)
+
+
+# Learned from history.
+
+def bug_fix_commit_classifier(spark: SparkSession, folder: str, type: str = "Defect") -> DataFrame:
+    return ML.bug_fix_commit_classifier(commits_table(spark, folder),
+                                        latest_issues_table(spark, folder), type)
+
+
+def defect_prone_files_forecast(spark: SparkSession, folder: str,
+                                type: str = "Defect") -> DataFrame:
+    return ML.defect_prone_files_forecast(commits_table(spark, folder),
+                                          latest_issues_table(spark, folder), type)
+
+
+def rename_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return RN.rename_chains(commits_table(spark, folder))
