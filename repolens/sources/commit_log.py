@@ -19,7 +19,7 @@ list of file changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -42,89 +42,133 @@ REASONS = ("text_before_separator", "bad_header", "bad_numstat", "number_out_of_
 DEFAULT_BUCKET_LINES = 1 << 15
 
 
-def strip_one_cr(c: Column) -> Column:
-    """Drop one trailing carriage return (CRLF files)."""
-    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
-
-
 def select_log_lines(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame:
     """Lines of the read commit-log files only."""
     return lines.where(is_read_file("log_file", suffix))
 
 
-def tag_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Give every non-empty, non-separator line its record and role.
+def _lit(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-    ``lines`` has log_file, line_no, line. Returns log_file, rec_start (the
-    position of the separator that opened the line's record; null for text
-    before a file's first separator), line_no, text (one trailing CR
-    dropped) and is_header (the line follows a separator directly).
+def _records_sql(suffix: str, bucket_lines: int, with_text: bool) -> str:
+    """The record rebuilding and parsing, as one statement over ``{lines}``.
+
+    Written as SQL so that the whole plan is handed to Spark in one call.
     """
     b = int(bucket_lines)
-    x = (lines
-         .select("log_file", "line_no", strip_one_cr(F.col("line")).alias("text"))
-         .where(F.col("text") != "")
-         .withColumn("bucket", F.expr(f"(line_no - pmod(line_no, {b})) div {b}"))
-         .withColumn("is_sep", F.col("text") == SEPARATOR)
-         .withColumn("sep_no", F.when(F.col("is_sep"), F.col("line_no"))))
-
-    # Per bucket: its last separator and whether its last line is one. The
-    # summary has one row per bucket, so even the largest file is small here.
-    summary = (x.groupBy("log_file", "bucket")
-               .agg(F.max("sep_no").alias("last_sep"),
-                    F.max_by("is_sep", "line_no").alias("ends_with_sep")))
-    by_bucket = Window.partitionBy("log_file").orderBy("bucket")
-    marks = summary.select(
-        "log_file", "bucket",
-        (F.col("bucket") * b - 1).alias("line_no"),
-        F.lit(None).cast("string").alias("text"),
-        F.coalesce(F.lag("ends_with_sep").over(by_bucket), F.lit(False)).alias("is_sep"),
-        F.max("last_sep").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("sep_no"),
-        F.lit(True).alias("is_mark"))
-
-    # A mark sorts before every line of its bucket and carries what is open
-    # when the bucket starts: the current record and whether a separator
-    # came last.
-    in_bucket = Window.partitionBy("log_file", "bucket").orderBy("line_no")
-    return (x.select("log_file", "bucket", "line_no", "text", "is_sep", "sep_no",
-                     F.lit(False).alias("is_mark"))
-            .unionByName(marks)
-            .select("log_file", "line_no", "text", "is_sep", "is_mark",
-                    F.max("sep_no").over(in_bucket.rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow))
-                    .alias("rec_start"),
-                    F.coalesce(F.lag("is_sep").over(in_bucket), F.lit(False)).alias("is_header"))
-            .where(~F.col("is_mark") & ~F.col("is_sep"))
-            .select("log_file", "rec_start", "line_no", "text", "is_header"))
-
-
-def _parse_lines(tagged: DataFrame) -> DataFrame:
-    """Per-line parsing, in the same code-generated stage as the tagging."""
-    text = F.col("text")
-    hdr = F.col("is_header")
-    parts = F.when(~hdr, F.split(text, r"\s+", 3))
-    # get() gives null past the end of a short split instead of failing.
-    a, r, path = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    well_formed = F.coalesce((F.size(parts) == 3) & a.rlike(COUNT_PATTERN)
-                             & r.rlike(COUNT_PATTERN), F.lit(False))
-    binary = well_formed & a.contains("-")
-    text_line = well_formed & ~binary
-    header = F.when(hdr, F.struct(
-        text.rlike(HEADER_PATTERN).alias("ok"),
-        F.regexp_extract(text, HEADER_PATTERN, 1).alias("hash"),
-        F.regexp_extract(text, HEADER_PATTERN, 2).alias("author"),
-        F.regexp_extract(text, HEADER_PATTERN, 3).try_cast("bigint").alias("epoch"),
-        F.regexp_extract(text, HEADER_PATTERN, 4).alias("subject")))
-    return tagged.select(
-        "log_file", "rec_start", "line_no", "text", "is_header",
-        header.alias("header"),
-        (~hdr & (~well_formed | (text_line & ~r.rlike(DIGITS_PATTERN)))).alias("bad_numstat"),
-        (text_line & (a.try_cast("int").isNull() | r.try_cast("int").isNull())).alias("too_big"),
-        binary.alias("binary"),
-        F.when(text_line, F.struct(
-            F.col("line_no"), path.alias("path"), a.try_cast("int").alias("added"),
-            r.try_cast("int").alias("removed"))).alias("change"))
+    hp, cp, dp, kp = (_lit(HEADER_PATTERN), _lit(COUNT_PATTERN), _lit(DIGITS_PATTERN),
+                      _lit(C.SUBJECT_KEY_PATTERN))
+    text_agg = (", array_sort(collect_list(named_struct('line_no', line_no, 'text', text)))"
+                " AS lines") if with_text else ""
+    text_col = (", array_join(transform(lines, e -> e.text), char(10)) AS record_text"
+                if with_text else "")
+    return f"""
+WITH x AS (
+  SELECT log_file, line_no, text,
+         (line_no - pmod(line_no, {b})) div {b} AS bucket,
+         text = {_lit(SEPARATOR)} AS is_sep
+  FROM (SELECT log_file, line_no,
+               CASE WHEN endswith(line, char(13))
+                    THEN substr(line, 1, length(line) - 1) ELSE line END AS text
+        FROM {{lines}}
+        WHERE NOT contains(log_file, '/') AND endswith(log_file, {_lit(suffix)}))
+  WHERE text <> ''
+),
+-- Per bucket: its last separator and whether its last line is one. The
+-- summary has one row per bucket, so even the largest file is small here.
+summary AS (
+  SELECT log_file, bucket,
+         max(CASE WHEN is_sep THEN line_no END) AS last_sep,
+         max_by(is_sep, line_no) AS ends_with_sep
+  FROM x GROUP BY log_file, bucket
+),
+-- A mark sorts before every line of its bucket and carries what is open when
+-- the bucket starts: the current record and whether a separator came last.
+marks AS (
+  SELECT log_file, bucket, bucket * {b} - 1 AS line_no, CAST(NULL AS STRING) AS text,
+         coalesce(lag(ends_with_sep) OVER (PARTITION BY log_file ORDER BY bucket), false)
+           AS is_sep,
+         max(last_sep) OVER (PARTITION BY log_file ORDER BY bucket
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sep_no,
+         true AS is_mark
+  FROM summary
+),
+tagged AS (
+  SELECT log_file, line_no, text, is_sep, is_mark,
+         max(sep_no) OVER (PARTITION BY log_file, bucket ORDER BY line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec_start,
+         coalesce(lag(is_sep) OVER (PARTITION BY log_file, bucket ORDER BY line_no), false)
+           AS is_header
+  FROM (SELECT log_file, bucket, line_no, text, is_sep,
+               CASE WHEN is_sep THEN line_no END AS sep_no, false AS is_mark FROM x
+        UNION ALL
+        SELECT log_file, bucket, line_no, text, is_sep, sep_no, is_mark FROM marks)
+),
+-- Each line parsed on its own; get() gives null past the end of a short split.
+split_lines AS (
+  SELECT log_file, rec_start, line_no, text, is_header,
+         CASE WHEN NOT is_header THEN split(text, {_lit(chr(92) + "s+")}, 3) END AS parts
+  FROM tagged WHERE NOT is_mark AND NOT is_sep
+),
+tokens AS (
+  SELECT *, get(parts, 0) AS a, get(parts, 1) AS r, get(parts, 2) AS path,
+         coalesce(size(parts) = 3 AND get(parts, 0) RLIKE {cp} AND get(parts, 1) RLIKE {cp},
+                  false) AS well_formed
+  FROM split_lines
+),
+per_line AS (
+  SELECT log_file, rec_start, line_no, text,
+         CASE WHEN is_header THEN named_struct(
+           'ok', text RLIKE {hp},
+           'hash', regexp_extract(text, {hp}, 1),
+           'author', regexp_extract(text, {hp}, 2),
+           'epoch', try_cast(regexp_extract(text, {hp}, 3) AS BIGINT),
+           'subject', regexp_extract(text, {hp}, 4)) END AS header,
+         NOT is_header AND (NOT well_formed
+                            OR (NOT contains(a, '-') AND NOT r RLIKE {dp})) AS bad_numstat,
+         well_formed AND NOT contains(a, '-')
+           AND (try_cast(a AS INT) IS NULL OR try_cast(r AS INT) IS NULL) AS too_big,
+         well_formed AND contains(a, '-') AS is_binary,
+         CASE WHEN well_formed AND NOT contains(a, '-') THEN named_struct(
+           'line_no', line_no, 'path', path, 'added', try_cast(a AS INT),
+           'removed', try_cast(r AS INT)) END AS change
+  FROM tokens
+),
+-- One row per record. A record has one header line; collecting it (rather
+-- than first()) keeps every aggregate hash-based, with no sort of the lines.
+records AS (
+  SELECT log_file, rec_start, min(line_no) AS first_line_no,
+         get(collect_list(header), 0) AS h,
+         bool_or(bad_numstat) AS bad_numstat, bool_or(too_big) AS too_big,
+         count_if(is_binary) AS binary_dropped,
+         array_sort(collect_list(change)) AS changes{text_agg}
+  FROM per_line GROUP BY log_file, rec_start
+)
+SELECT log_file, rec_start, first_line_no,
+       CASE WHEN rec_start IS NULL THEN {_lit(REASONS[0])}
+            WHEN NOT coalesce(h.ok, false) THEN {_lit(REASONS[1])}
+            WHEN bad_numstat THEN {_lit(REASONS[2])}
+            WHEN too_big OR h.epoch IS NULL OR h.epoch > {MAX_EPOCH_SECONDS}
+                 OR (h.subject RLIKE {kp}
+                     AND try_cast(regexp_extract(h.subject, {kp}, 2) AS INT) IS NULL)
+              THEN {_lit(REASONS[3])}
+       END AS reason,
+       h.hash AS hash,
+       lower(h.author) AS author,
+       CASE WHEN h.epoch <= {MAX_EPOCH_SECONDS} THEN timestamp_seconds(h.epoch) END AS time,
+       CASE WHEN h.subject RLIKE {kp} THEN upper(regexp_extract(h.subject, {kp}, 1)) END
+         AS project,
+       CASE WHEN h.subject RLIKE {kp}
+            THEN try_cast(regexp_extract(h.subject, {kp}, 2) AS INT) END AS story,
+       CASE WHEN h.subject RLIKE {kp} THEN regexp_extract(h.subject, {kp}, 3)
+            ELSE h.subject END AS message,
+       transform(changes, c -> named_struct('path', c.path, 'added', c.added,
+                                            'removed', c.removed)) AS files,
+       CAST(binary_dropped AS BIGINT) AS binary_dropped{text_col}
+FROM records
+"""
 
 
 def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
@@ -132,47 +176,15 @@ def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
                           with_text: bool = False) -> DataFrame:
     """Every record of the read commit-log files, parsed, valid or not.
 
-    One row per record: log_file, rec_start, first_line_no, reason (null for
-    a valid record), the commit columns, binary_dropped and, with
-    ``with_text``, record_text (its lines joined by a line feed).
+    ``lines`` has log_file, line_no, line. One row per non-empty record:
+    log_file, rec_start (position of the opening separator; null for text
+    before a file's first separator), first_line_no (position of its first
+    non-empty line), reason (null for a valid record), the commit columns,
+    binary_dropped and, with ``with_text``, record_text (its lines joined by
+    a line feed).
     """
-    per_line = _parse_lines(tag_lines(select_log_lines(lines, suffix), bucket_lines))
-    aggs = [F.min("line_no").alias("first_line_no"),
-            # A record has one header line; collecting it (rather than first())
-            # keeps every aggregate hash-based, with no sort of the lines.
-            F.get(F.collect_list("header"), 0).alias("h"),
-            F.bool_or("bad_numstat").alias("bad_numstat"),
-            F.bool_or("too_big").alias("too_big"),
-            F.count_if("binary").alias("binary_dropped"),
-            F.array_sort(F.collect_list("change")).alias("changes")]
-    if with_text:
-        aggs.append(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
-    rec = per_line.groupBy("log_file", "rec_start").agg(*aggs)
-
-    subject = F.col("h.subject")
-    epoch = F.col("h.epoch")
-    out_of_range = (F.col("too_big") | epoch.isNull() | (epoch > MAX_EPOCH_SECONDS)
-                    | (C.subject_has_key(subject) & C.subject_story(subject).isNull()))
-    reason = (F.when(F.col("rec_start").isNull(), REASONS[0])
-              .when(~F.coalesce(F.col("h.ok"), F.lit(False)), REASONS[1])
-              .when(F.col("bad_numstat"), REASONS[2])
-              .when(out_of_range, REASONS[3]))
-    files = F.transform("changes", lambda c: F.struct(
-        c["path"].alias("path"), c["added"].alias("added"), c["removed"].alias("removed")))
-    cols = [
-        "log_file", "rec_start", "first_line_no", reason.alias("reason"),
-        F.col("h.hash").alias("hash"),
-        C.commit_author(F.col("h.author")).alias("author"),
-        F.when(epoch <= MAX_EPOCH_SECONDS, C.commit_time(epoch)).alias("time"),
-        C.subject_project(subject).alias("project"),
-        C.subject_story(subject).alias("story"),
-        C.subject_message(subject).alias("message"),
-        files.alias("files"),
-        F.col("binary_dropped").cast("bigint").alias("binary_dropped")]
-    if with_text:
-        cols.append(F.array_join(F.transform("lines", lambda e: e["text"]), "\n")
-                    .alias("record_text"))
-    return rec.select(*cols)
+    sql = _records_sql(suffix, bucket_lines, with_text)
+    return lines.sparkSession.sql(sql, lines=lines.select("log_file", "line_no", "line"))
 
 
 COMMIT_COLUMNS = ("hash", "author", "time", "project", "story", "message", "files")
