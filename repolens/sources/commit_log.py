@@ -52,18 +52,15 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _records_sql(suffix: str, bucket_lines: int, with_text: bool) -> str:
-    """The record rebuilding and parsing, as one statement over ``{lines}``.
+def _tag_sql(suffix: str, bucket_lines: int) -> str:
+    """Record rebuilding over ``{lines}``: every non-empty, non-separator line
+    with log_file, rec_start (position of the separator that opened its
+    record; null before a file's first separator), line_no, text (one
+    trailing CR dropped) and is_header (the line follows a separator).
 
     Written as SQL so that the whole plan is handed to Spark in one call.
     """
     b = int(bucket_lines)
-    hp, cp, dp, kp = (_lit(HEADER_PATTERN), _lit(COUNT_PATTERN), _lit(DIGITS_PATTERN),
-                      _lit(C.SUBJECT_KEY_PATTERN))
-    text_agg = (", array_sort(collect_list(named_struct('line_no', line_no, 'text', text)))"
-                " AS lines") if with_text else ""
-    text_col = (", array_join(transform(lines, e -> e.text), char(10)) AS record_text"
-                if with_text else "")
     return f"""
 WITH x AS (
   SELECT log_file, line_no, text,
@@ -105,12 +102,26 @@ tagged AS (
                CASE WHEN is_sep THEN line_no END AS sep_no, false AS is_mark FROM x
         UNION ALL
         SELECT log_file, bucket, line_no, text, is_sep, sep_no, is_mark FROM marks)
-),
+)
+SELECT log_file, rec_start, line_no, text, is_header
+FROM tagged WHERE NOT is_mark AND NOT is_sep
+"""
+
+
+def _parse_sql(with_text: bool) -> str:
+    """Parsing of tagged lines ``{tagged}`` into one row per record."""
+    hp, cp, dp, kp = (_lit(HEADER_PATTERN), _lit(COUNT_PATTERN), _lit(DIGITS_PATTERN),
+                      _lit(C.SUBJECT_KEY_PATTERN))
+    text_agg = (", array_sort(collect_list(named_struct('line_no', line_no, 'text', text)))"
+                " AS lines") if with_text else ""
+    text_col = (", array_join(transform(lines, e -> e.text), char(10)) AS record_text"
+                if with_text else "")
+    return f"""
 -- Each line parsed on its own; get() gives null past the end of a short split.
-split_lines AS (
+WITH split_lines AS (
   SELECT log_file, rec_start, line_no, text, is_header,
          CASE WHEN NOT is_header THEN split(text, {_lit(chr(92) + "s+")}, 3) END AS parts
-  FROM tagged WHERE NOT is_mark AND NOT is_sep
+  FROM {{tagged}}
 ),
 tokens AS (
   SELECT *, get(parts, 0) AS a, get(parts, 1) AS r, get(parts, 2) AS path,
@@ -183,8 +194,16 @@ def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
     binary_dropped and, with ``with_text``, record_text (its lines joined by
     a line feed).
     """
-    sql = _records_sql(suffix, bucket_lines, with_text)
-    return lines.sparkSession.sql(sql, lines=lines.select("log_file", "line_no", "line"))
+    spark = lines.sparkSession
+    tagged = spark.sql(_tag_sql(suffix, bucket_lines),
+                       lines=lines.select("log_file", "line_no", "line"))
+    return parse_tagged_lines(tagged, with_text)
+
+
+def parse_tagged_lines(tagged: DataFrame, with_text: bool = False) -> DataFrame:
+    """Parse lines already assigned to records (log_file, rec_start, line_no,
+    text, is_header) into one row per record, as ``parsed_commit_records``."""
+    return tagged.sparkSession.sql(_parse_sql(with_text), tagged=tagged)
 
 
 COMMIT_COLUMNS = ("hash", "author", "time", "project", "story", "message", "files")

@@ -48,7 +48,12 @@ def developers(customfields: Column, needle: str = DEVELOPER_FIELD) -> Column:
 def parse_items(items: DataFrame, developer_field: str = DEVELOPER_FIELD) -> DataFrame:
     """Parse every item; reason is null for an item that becomes an issue."""
     x = F.from_xml(F.col("item_xml"), ITEM_XML_DDL, XML_OPTIONS)
-    staged = items.select("export_file", "item_no", x.alias("x"))
+    return issue_fields(items.select("export_file", "item_no", x.alias("x")), developer_field)
+
+
+def issue_fields(staged: DataFrame, developer_field: str = DEVELOPER_FIELD) -> DataFrame:
+    """Issue columns and the reason for a bad item, from export_file, item_no
+    and x, the item read with the item schema (including _corrupt_record)."""
     key = F.col("x.key")
     story = F.regexp_extract(key, KEY_PATTERN, 2).try_cast("int")
     reason = (F.when(F.col("x._corrupt_record").isNotNull(), ISSUE_REASONS[0])
