@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import publish as P
 from .functions import columns as C
@@ -349,3 +350,68 @@ def defect_prone_files_forecast(spark: SparkSession, folder: str,
 
 def rename_chains(spark: SparkSession, folder: str) -> DataFrame:
     return RN.rename_chains(commits_table(spark, folder))
+
+
+# Derived columns over whole tables, and the ingest steps under their own names.
+
+def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
+    return (CL.parsed_commit_records(X.read_log_lines(spark, folder))
+            .where(F.col("reason").isNull()))
+
+
+def commit_story_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit subject split into project, story and message."""
+    s = F.col("subject")
+    return _valid_records(spark, folder).select(
+        "log_file", "first_line_no", "subject", C.subject_project(s).alias("project"),
+        C.subject_story(s).alias("story"), C.subject_message(s).alias("message"))
+
+
+def commit_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit's author as written and as merged across case."""
+    return _valid_records(spark, folder).select(
+        "log_file", "first_line_no", "raw_author",
+        C.commit_author("raw_author").alias("author"))
+
+
+def commit_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit's epoch seconds and timestamp."""
+    return _valid_records(spark, folder).select(
+        "log_file", "first_line_no", "epoch", C.commit_time("epoch").alias("time"))
+
+
+def commit_year_month(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Every commit's calendar year and month in ``tz``."""
+    return commits_table(spark, folder).select(
+        "hash", "time", C.year_in("time", tz).alias("year"), C.month_in("time", tz).alias("month"),
+        C.month_name_in("time", tz).alias("month_name"))
+
+
+def story_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every commit's story id, null without a key."""
+    return commits_table(spark, folder).select(
+        "hash", C.story_id("project", "story").alias("story_id"))
+
+
+def file_workspace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text-file change's path and top-level directory."""
+    return R.changes(commits_table(spark, folder)).select(
+        "path", C.workspace("path").alias("workspace"))
+
+
+def file_is_of_type(spark: SparkSession, folder: str,
+                    extensions: Sequence[str] = C.CODE_EXTENSIONS) -> DataFrame:
+    """Every text-file change's path and whether it is a source-code file."""
+    return R.changes(commits_table(spark, folder)).select(
+        "path", C.is_of_type("path", extensions).alias("is_code"))
+
+
+def invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad input of both kinds: source, file, position and reason."""
+    commits = CL.commit_record_quarantine(X.read_log_lines(spark, folder)).select(
+        F.lit("commit_log").alias("source"), F.col("log_file").alias("file"),
+        F.col("first_line_no").alias("position"), "reason")
+    issues = IE.issue_item_quarantine(X.read_tracker_items(spark, folder)).select(
+        F.lit("issue_export").alias("source"), F.col("export_file").alias("file"),
+        F.col("item_no").alias("position"), "reason")
+    return commits.unionByName(issues)

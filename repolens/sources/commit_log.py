@@ -177,7 +177,8 @@ SELECT log_file, rec_start, first_line_no,
             ELSE h.subject END AS message,
        transform(changes, c -> named_struct('path', c.path, 'added', c.added,
                                             'removed', c.removed)) AS files,
-       CAST(binary_dropped AS BIGINT) AS binary_dropped{text_col}
+       CAST(binary_dropped AS BIGINT) AS binary_dropped,
+       h.author AS raw_author, h.epoch AS epoch, h.subject AS subject{text_col}
 FROM records
 """
 
