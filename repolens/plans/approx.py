@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators.heavy_hitters import frequent_items
 from .activity import commit_size
-from .reports import NO_PROJECT, _author_workspaces, changes
+from .reports import NO_PROJECT, author_workspaces, changes
 
 # Relative standard deviation of the distinct-count sketches: about 1%, so
 # 5% is five standard deviations; small counts are exact in the sparse form.
@@ -26,7 +26,7 @@ ALL_PROJECTS = "*"
 def approx_committers_per_workspace_per_month(commits: DataFrame, tz: str = "UTC",
                                               rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated distinct authors per directory and month (1-12)."""
-    x = _author_workspaces(commits).select(
+    x = author_workspaces(commits).select(
         "workspace", "author", C.year_in("time", tz).alias("year"),
         C.month_in("time", tz).alias("month"))
     return (x.groupBy("workspace", "year", "month")

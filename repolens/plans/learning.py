@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,11 +40,15 @@ def _labelled_commits(commits: DataFrame, latest: DataFrame, type_: str) -> Data
                     F.col("is_defect").cast("double").alias("label")))
 
 
-def fix_classifier_pipeline(reg: float = 0.01, max_iter: int = 50) -> Pipeline:
+def fix_classifier_pipeline(reg: float = 0.3, max_iter: int = 50) -> Pipeline:
+    """Word presence (hashed) into a regularised logistic regression.
+
+    The regularisation keeps the model at the base rate when words carry no
+    signal, instead of fitting noise.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=max_iter),
     ])
@@ -93,15 +97,18 @@ def file_period_history(commits: DataFrame, latest: DataFrame, type: str = DEFEC
     quarter. A file's rows are its active quarters, so windows over one file
     stay small whatever the size of the history.
     """
-    fixes = latest.where(F.col("type") == type).select(*KEY).distinct() \
-        .withColumn("is_fix", F.lit(True))
-    ch = (changes(commits).join(fixes, list(KEY), "left")
-          .select(F.col("path").alias("file"), _period().alias("period"), "author",
-                  (F.col("added").cast("bigint") + F.col("removed")).alias("lines"),
-                  F.coalesce("is_fix", F.lit(False)).alias("is_fix")))
+    fixes = (latest.where(F.col("type") == type).select(*KEY).distinct()
+             .withColumn("is_fix", F.lit(True)))
+    # Changes are reduced per (file, quarter, author, issue key) before they
+    # meet the issues, so a hot key crosses the join as a few rows.
+    per_key = (changes(commits)
+               .groupBy(F.col("path").alias("file"), _period().alias("period"), "author", *KEY)
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.col("added").cast("bigint") + F.col("removed")).alias("lines")))
+    ch = per_key.join(fixes, list(KEY), "left")
     panel = (ch.groupBy("file", "period")
-             .agg(F.count(F.lit(1)).alias("changes"),
-                  F.count_if("is_fix").alias("fix_changes"),
+             .agg(F.sum("n").alias("changes"),
+                  F.sum(F.when(F.col("is_fix"), F.col("n")).otherwise(0)).alias("fix_changes"),
                   F.count_distinct("author").alias("authors"),
                   F.sum("lines").alias("churn")))
     upto = Window.partitionBy("file").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)

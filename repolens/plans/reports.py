@@ -81,7 +81,8 @@ def commits_per_workspace_per_project(commits: DataFrame) -> DataFrame:
             .orderBy(F.desc("checkins"), "workspace", "project"))
 
 
-def _author_workspaces(commits: DataFrame) -> DataFrame:
+def author_workspaces(commits: DataFrame) -> DataFrame:
+    """One row per commit and distinct non-null workspace, with author and time."""
     return (commits
             .select("author", "time",
                     F.explode(F.array_compact(F.array_distinct(
@@ -94,7 +95,7 @@ def committers_per_workspace(commits: DataFrame) -> DataFrame:
     Authors are made distinct per (workspace, author) first, so the list
     built per workspace is bounded by its number of distinct authors.
     """
-    pairs = _author_workspaces(commits).select("workspace", "author").distinct()
+    pairs = author_workspaces(commits).select("workspace", "author").distinct()
     return (pairs.groupBy("workspace")
             .agg(F.count(F.lit(1)).alias("n_committers"),
                  F.array_join(F.array_sort(F.collect_list("author")), ", ").alias("committers"))
@@ -103,7 +104,7 @@ def committers_per_workspace(commits: DataFrame) -> DataFrame:
 
 def committers_per_workspace_per_month(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct authors per top-level directory and calendar month in ``tz``."""
-    x = _author_workspaces(commits).select(
+    x = author_workspaces(commits).select(
         "workspace", "author",
         C.year_in("time", tz).alias("year"), C.month_in("time", tz).alias("month_no"))
     return (x.groupBy("workspace", "year", "month_no")
