@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _TOTAL = "__total__"
 
 
@@ -53,7 +55,11 @@ def frequent_items(items: DataFrame, column: str, phi: float, eps: float) -> Dat
         raise ValueError("need 0 < eps < phi <= 1")
     k = int(math.ceil(1.0 / eps))
     x = items.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = x.mapInPandas(_summarise(k), "item string, n long, kind string")
+    shared_dir(items.sparkSession)
+    # The summaries hold at most k counters per task; writing them once to the
+    # shared folder lets the total and the filter read them without a second
+    # pass over the data.
+    summaries = x.mapInPandas(_summarise(k), "item string, n long, kind string").checkpoint()
     merged = summaries.groupBy("kind", "item").agg(F.sum("n").alias("n"))
     total = merged.where(F.col("kind") == _TOTAL).select(F.sum("n")).scalar()
     return (merged.where((F.col("kind") == "item") & (F.col("n") >= total * F.lit(phi - eps)))

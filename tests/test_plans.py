@@ -62,6 +62,8 @@ def test_top_k_is_cut_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan
 
 
-def test_heavy_hitters_use_arrow_batches(spark, folder):
+def test_heavy_hitters_read_their_checkpointed_summaries(spark, folder):
+    # The summaries are built once (in Arrow batches) and checkpointed, so the
+    # final plan scans the checkpoint instead of parsing the logs again.
     plan = _plan(jobs.approx_top_changed_files(spark, folder))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "Scan parquet" not in plan and "BatchEvalPython" not in plan
