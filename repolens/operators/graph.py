@@ -41,6 +41,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(centre))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when no node is both a smaller and a larger end of some edge.
+
+    Edges run from smaller to larger node, so the graph is then a set of
+    stars, each centred on its smallest node: the rounds' fixed point.
+    """
+    centres = e.select(F.col("u").alias("node"))
+    leaves = e.select(F.col("v").alias("node"))
+    return centres.join(leaves, "node", "left_semi").limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -52,11 +63,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     shared_dir(nodes.sparkSession)
     e = _normalise(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.
