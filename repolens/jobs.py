@@ -415,3 +415,15 @@ def invalid_records(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("issue_export").alias("source"), F.col("export_file").alias("file"),
         F.col("item_no").alias("position"), "reason")
     return commits.unionByName(issues)
+
+
+# Added analyses of the same history.
+
+def issue_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return L.issue_lead_time(IE.issues_with_origin(X.read_tracker_items(spark, folder)),
+                             X.read_landed_files(spark, folder), commits_table(spark, folder))
+
+
+def linking_rate_per_author_month(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return L.linking_rate_per_author_month(commits_table(spark, folder),
+                                           latest_issues_table(spark, folder), tz)

@@ -11,12 +11,12 @@ from ..operators.pairs import unordered_pairs
 ISSUE_KEY = ("project", "story")
 
 
-def _with_landing(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
+def with_landing(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
     return issues_with_origin.join(
         landed.select(F.col("path").alias("export_file"), "landed_at"), "export_file", "left")
 
 
-def _landing_order() -> Column:
+def landing_order() -> Column:
     """Export order: files missing from the listing first, then by landing,
     file name and item position."""
     return F.struct(F.col("landed_at").isNotNull(), F.col("landed_at"),
@@ -30,8 +30,8 @@ def issues_latest(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame
     times is never gathered in one place.
     """
     keep = F.struct("title", "type", "status", "devs", "export_file")
-    return (_with_landing(issues_with_origin, landed)
-            .groupBy(*ISSUE_KEY).agg(F.max_by(keep, _landing_order()).alias("k"))
+    return (with_landing(issues_with_origin, landed)
+            .groupBy(*ISSUE_KEY).agg(F.max_by(keep, landing_order()).alias("k"))
             .select("project", "story", "k.title", "k.type", "k.status", "k.devs",
                     "k.export_file"))
 
@@ -39,12 +39,12 @@ def issues_latest(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame
 def issue_status_changes(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
     """Issues whose resolution or developers differ between exports: first and last values."""
     version = F.struct("status", "devs")
-    return (_with_landing(issues_with_origin, landed)
+    return (with_landing(issues_with_origin, landed)
             .groupBy(*ISSUE_KEY)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(version).alias("versions"),
-                 F.min_by(version, _landing_order()).alias("first"),
-                 F.max_by(version, _landing_order()).alias("last"))
+                 F.min_by(version, landing_order()).alias("first"),
+                 F.max_by(version, landing_order()).alias("last"))
             .where(F.col("versions") > 1)
             .select("project", "story", "copies",
                     F.col("first.status").alias("first_status"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from .issues import landing_order, with_landing
 from .reports import changes
 
 KEY = ("project", "story")
@@ -96,3 +97,60 @@ def defects_per_project_summary(latest: DataFrame, commits: DataFrame,
                  F.count_if(is_defect & (F.col("status") == fixed_status)).alias("fixed_defects"),
                  F.count_if(is_defect & F.coalesce("named", F.lit(False)))
                  .alias("defects_with_commits")))
+
+
+# Tracker dates look like 'Tue, 03 Nov 2015 05:23:10 +0000'; the weekday is
+# dropped before parsing, since Spark parses no weekday names.
+CREATED_FORMAT = "dd MMM yyyy HH:mm:ss Z"
+
+
+def created_time(created: str = "created"):
+    """The export's created date as a timestamp; null when it does not parse."""
+    return F.try_to_timestamp(F.regexp_replace(F.col(created), r"^\s*[A-Za-z]+,\s*", ""),
+                              F.lit(CREATED_FORMAT))
+
+
+def issue_lead_time(issues_with_origin: DataFrame, landed: DataFrame,
+                    commits: DataFrame) -> DataFrame:
+    """Per current issue named by commits: hours from its creation to the first
+    and last commit naming it.
+
+    The issue's current copy is chosen as in the latest-state table; commits
+    are reduced to one row per key before the join.
+    """
+    keep = F.struct("type", "status", "created")
+    latest = (with_landing(issues_with_origin, landed)
+              .groupBy(*KEY).agg(F.max_by(keep, landing_order()).alias("k"))
+              .select(*KEY, "k.type", "k.status", created_time("k.created").alias("created")))
+    named = (commits.where(F.col("project").isNotNull())
+             .groupBy(*KEY)
+             .agg(F.count(F.lit(1)).alias("commits"),
+                  F.min("time").alias("first_commit"), F.max("time").alias("last_commit")))
+
+    def hours(c: str):
+        return (F.unix_seconds(c) - F.unix_seconds("created")) / 3600.0
+
+    return (latest.join(named, list(KEY), "inner")
+            .select("project", "story", "type", "status", "created", "commits",
+                    "first_commit", "last_commit",
+                    hours("first_commit").alias("hours_to_first_commit"),
+                    hours("last_commit").alias("hours_to_last_commit")))
+
+
+def linking_rate_per_author_month(commits: DataFrame, latest: DataFrame,
+                                  tz: str = "UTC") -> DataFrame:
+    """Per author and month: commits, those naming a key, those naming a known
+    current issue, and both shares: how well work is linked to the tracker."""
+    per_key = (commits
+               .select("author", C.year_in("time", tz).alias("year"),
+                       C.month_in("time", tz).alias("month"), *KEY)
+               .groupBy("author", "year", "month", *KEY).agg(F.count(F.lit(1)).alias("n")))
+    known = latest.select(*KEY).withColumn("known", F.lit(True))
+    x = per_key.join(known, list(KEY), "left")
+    return (x.groupBy("author", "year", "month")
+            .agg(F.sum("n").alias("commits"),
+                 F.sum(F.when(F.col("project").isNotNull(), F.col("n")).otherwise(0))
+                 .alias("keyed_commits"),
+                 F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("linked_commits"))
+            .withColumn("key_share", (F.col("keyed_commits") / F.col("commits")).cast("double"))
+            .withColumn("link_share", (F.col("linked_commits") / F.col("commits")).cast("double")))

@@ -69,7 +69,7 @@ def _status_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{STATUS}/{name}"
 
 
-def _set_status(spark: SparkSession, root: str, name: str, rows: int, complete: bool) -> None:
+def set_status(spark: SparkSession, root: str, name: str, rows: int, complete: bool) -> None:
     (spark.createDataFrame([(name, rows, complete)], STATUS_SCHEMA)
      .coalesce(1).write.mode("overwrite").json(_status_location(root, name)))
 
@@ -84,11 +84,11 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "json",
             options: Mapping[str, str] | None = None) -> int:
     """Replace the output of report ``name`` under ``root``; return its row count."""
     spark = df.sparkSession
-    _set_status(spark, root, name, 0, False)
+    set_status(spark, root, name, 0, False)
     location = report_location(root, name)
     df.write.format(fmt).options(**(options or {})).mode("overwrite").save(location)
     rows = read_back(spark, df.schema, location, fmt, options).count()
-    _set_status(spark, root, name, rows, True)
+    set_status(spark, root, name, rows, True)
     return rows
 
 

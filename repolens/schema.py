@@ -50,7 +50,7 @@ ISSUES = T.StructType([
 # (description, status, assignee, ...) are skipped by the XML reader. The
 # corrupt-record column catches items that are not well-formed XML.
 ITEM_XML_DDL = (
-    "title string, key string, type string, resolution string, "
+    "title string, key string, type string, resolution string, created string, "
     "customfields struct<customfield: array<struct<customfieldname: string, "
     "customfieldvalues: struct<customfieldvalue: array<string>>>>>, "
     "_corrupt_record string"

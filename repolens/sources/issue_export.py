@@ -68,7 +68,8 @@ def issue_fields(staged: DataFrame, developer_field: str = DEVELOPER_FIELD) -> D
         story.alias("story"),
         F.coalesce(F.col("x.type"), F.lit("")).alias("type"),
         F.coalesce(F.col("x.resolution"), F.lit("")).alias("status"),
-        developers(F.col("x.customfields"), developer_field).alias("devs"))
+        developers(F.col("x.customfields"), developer_field).alias("devs"),
+        F.col("x.created").alias("created"))
 
 
 def _fail_on_invalid(parsed: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def parse_item(xml: str):
         "project": m.group(1), "story": int(m.group(2)),
         "type": e.findtext("type") or "", "status": e.findtext("resolution") or "",
         "devs": devs,
+        "created": e.findtext("created"),
     }
 
 

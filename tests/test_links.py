@@ -131,3 +131,47 @@ def test_cross_table_reports(spark, folder, tables):
 def test_story_ids_have_no_leading_zeros(spark):
     df = spark.createDataFrame([("JPN", 7), (None, None)], "project string, story int")
     assert [r[0] for r in df.select(C.story_id("project", "story")).collect()] == ["JPN-7", None]
+
+
+def test_issue_lead_time(spark, folder, tables):
+    import datetime as dt
+    commits, _, latest = tables
+    named = {}
+    for c in commits:
+        if c["project"] is None:
+            continue
+        k = (c["project"], c["story"])
+        n, lo, hi = named.get(k, (0, c["t"], c["t"]))
+        named[k] = (n + 1, min(lo, c["t"]), max(hi, c["t"]))
+    want = []
+    for k, i in latest.items():
+        if k not in named:
+            continue
+        n, lo, hi = named[k]
+        try:
+            created = dt.datetime.strptime(i["created"] or "", "%a, %d %b %Y %H:%M:%S %z")
+            cs = int(created.timestamp())
+            c_ts = ("ts", cs * 1_000_000)
+            h1 = ("f", round((lo // 1_000_000 - cs) / 3600.0, 9))
+            h2 = ("f", round((hi // 1_000_000 - cs) / 3600.0, 9))
+        except ValueError:
+            c_ts, h1, h2 = None, None, None
+        want.append((k[0], k[1], i["type"], i["status"], c_ts, n, ("ts", lo), ("ts", hi), h1, h2))
+    _same(spark_rows(jobs.issue_lead_time(spark, folder)), want)
+
+
+def test_linking_rate_per_author_month(spark, folder, tables):
+    commits, _, latest = tables
+    agg = collections.defaultdict(lambda: [0, 0, 0])
+    for c in spark.createDataFrame(
+            [(c["author"], c["time"], c["project"], c["story"]) for c in commits],
+            "author string, time timestamp, project string, story int").select(
+            "author", F.year(jobs.C.local_time("time")).alias("y"),
+            F.month(jobs.C.local_time("time")).alias("m"), "project", "story").collect():
+        a = agg[(c["author"], c["y"], c["m"])]
+        a[0] += 1
+        a[1] += c["project"] is not None
+        a[2] += (c["project"], c["story"]) in latest
+    want = [(au, y, m, n, k, li, ("f", round(k / n, 9)), ("f", round(li / n, 9)))
+            for (au, y, m), (n, k, li) in agg.items()]
+    _same(spark_rows(jobs.linking_rate_per_author_month(spark, folder)), want)

@@ -47,7 +47,7 @@ def test_resume_skips_complete_and_redoes_incomplete(spark, folder, scratch):
     P.publish_all_reports(spark, folder, reports=["number_of_commits", "pairing_rate"],
                           output_root=scratch)
     # A run stopped while writing leaves its report marked incomplete.
-    P._set_status(spark, scratch, "pairing_rate", 0, False)
+    P.set_status(spark, scratch, "pairing_rate", 0, False)
     out = {r["report"]: r for r in P.resume_report_batch(
         spark, folder, reports=["number_of_commits", "pairing_rate", "stories_paired"],
         output_root=scratch).collect()}
