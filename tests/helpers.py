@@ -67,7 +67,7 @@ def rows(df: DataFrame) -> list[list]:
     return [list(r) for r in df.collect()]
 
 
-# The golden input: two commit logs and two issue exports.
+# The golden input, made up for the tests: two commit logs and two issue exports.
 A_COMMIT = """=====
 a1;Ann;1325376000;JPN-1-fix-price
 10\t2\tpacman/src/ProductService.java

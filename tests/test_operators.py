@@ -74,6 +74,7 @@ def test_tiny_buckets_rebuild_the_same_records(spark, small_folder):
 
 
 def test_sparse_line_numbers_and_crlf(spark):
+    # A made-up log with junk before the first separator and an empty record.
     text = "warning: text before the first separator\n=====\n=====\nh1;Ann;5;JPN-1-x\n1\t2\ta/b.js\n"
     text += "\n=====\nh2;Bob;6;tidy\n-\t-\tbin.png\n3 4  c d.rb\n"
     lines = log_lines_df(spark, {"x.commit": text, "y.txt": text}, crlf={"x.commit"}, step=7)
@@ -86,6 +87,7 @@ def test_sparse_line_numbers_and_crlf(spark):
 
 
 def test_strict_ingest_fails_on_a_bad_record(spark):
+    # A deliberately broken record, made up for the test.
     lines = log_lines_df(spark, {"x.commit": "=====\nNOT A HEADER\n"})
     with pytest.raises(Exception, match="invalid commit record"):
         CL.ingest_commit_log(lines, strict=True).count()
@@ -93,6 +95,7 @@ def test_strict_ingest_fails_on_a_bad_record(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Deliberately broken records, made up for the test.
     text = ("=====\nA1;Jo;5;x\n"                        # upper-case hash
             "=====\na2;Jo;5;x\n1 - a.js\n"               # '-' as removed only
             "=====\na3;Jo;5;x\n   \n"                    # a line of spaces

@@ -7,6 +7,7 @@ from helpers import log_lines_df, rows
 from repolens.plans import reports as R
 from repolens.sources import commit_log as CL
 
+# Made-up authors, subjects and paths for generated logs.
 AUTHORS = ["Ann", "ANN", "bob", "Bob ", "Cy; Li", ""]
 SUBJECTS = ["JPN-1-fix", "jpn-01-x", "BLINK-7-y", "tidy", "Merge-branch-JPN-2", "JPN-0-hotfix"]
 PATHS = ["pacman/a.java", "pacman/b.js", "shop/c.rb", "README", '"shop/d.html"', "-unknown-/e.css"]
