@@ -195,10 +195,39 @@ def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
     binary_dropped and, with ``with_text``, record_text (its lines joined by
     a line feed).
     """
-    spark = lines.sparkSession
-    tagged = spark.sql(_tag_sql(suffix, bucket_lines),
-                       lines=lines.select("log_file", "line_no", "line"))
-    return parse_tagged_lines(tagged, with_text)
+    return parse_tagged_lines(tagged_lines(lines, suffix, bucket_lines), with_text)
+
+
+def tagged_lines(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
+                 bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Non-empty lines of the read files with their record: log_file,
+    rec_start, line_no, text and is_header."""
+    return lines.sparkSession.sql(_tag_sql(suffix, bucket_lines),
+                                  lines=lines.select("log_file", "line_no", "line"))
+
+
+def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Invalid records with their text, gathering text only for those records.
+
+    Validity is decided without the text; the lines of the (rare) invalid
+    records are then picked out by a semi join on the record key, so the
+    text of valid records never crosses a shuffle.
+    """
+    key = ["log_file", "rec_start"]
+    bad = (parse_tagged_lines(tagged).where(F.col("reason").isNotNull())
+           .select(*key, "first_line_no", "reason"))
+
+    def on(a: DataFrame, b: DataFrame):
+        return (a["log_file"] == b["log_file"]) & a["rec_start"].eqNullSafe(b["rec_start"])
+
+    keys = bad.select(*key)
+    lines = tagged.join(keys, on(tagged, keys), "left_semi")
+    texts = (lines.groupBy(*key)
+             .agg(F.array_join(F.transform(
+                 F.array_sort(F.collect_list(F.struct("line_no", "text"))),
+                 lambda e: e["text"]), "\n").alias("record_text")))
+    return (bad.join(texts, on(bad, texts), "inner")
+            .select(bad["log_file"], "first_line_no", "record_text", "reason"))
 
 
 def parse_tagged_lines(tagged: DataFrame, with_text: bool = False) -> DataFrame:
@@ -240,9 +269,7 @@ def ingest_commit_log(lines: DataFrame, strict: bool = False,
 
 def commit_record_quarantine(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame:
     """Records that break the log grammar, with the first reason that applies."""
-    return (parsed_commit_records(lines, suffix, with_text=True)
-            .where(F.col("reason").isNotNull())
-            .select("log_file", "first_line_no", "record_text", "reason"))
+    return quarantine_from_tagged(tagged_lines(lines, suffix))
 
 
 def ingest_file_summary(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame:
