@@ -93,9 +93,12 @@ marks AS (
   FROM summary
 ),
 tagged AS (
-  SELECT log_file, line_no, text, is_sep, is_mark,
+  SELECT log_file, bucket, line_no, text, is_sep, is_mark,
          max(sep_no) OVER (PARTITION BY log_file, bucket ORDER BY line_no
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec_start,
+         max(sep_no) OVER (PARTITION BY log_file, bucket ORDER BY line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+           AS bucket_last_start,
          coalesce(lag(is_sep) OVER (PARTITION BY log_file, bucket ORDER BY line_no), false)
            AS is_header
   FROM (SELECT log_file, bucket, line_no, text, is_sep,
@@ -103,7 +106,10 @@ tagged AS (
         UNION ALL
         SELECT log_file, bucket, line_no, text, is_sep, sep_no, is_mark FROM marks)
 )
-SELECT log_file, rec_start, line_no, text, is_header
+-- A record piece may continue in a neighbouring bucket when it started in an
+-- earlier bucket or is the last record that starts in this one.
+SELECT log_file, rec_start, line_no, text, is_header, bucket,
+       rec_start IS NULL OR rec_start < bucket * {b} OR rec_start = bucket_last_start AS spans
 FROM tagged WHERE NOT is_mark AND NOT is_sep
 """
 
@@ -112,14 +118,26 @@ def _parse_sql(with_text: bool) -> str:
     """Parsing of tagged lines ``{tagged}`` into one row per record."""
     hp, cp, dp, kp = (_lit(HEADER_PATTERN), _lit(COUNT_PATTERN), _lit(DIGITS_PATTERN),
                       _lit(C.SUBJECT_KEY_PATTERN))
-    text_agg = (", array_sort(collect_list(named_struct('line_no', line_no, 'text', text)))"
-                " AS lines") if with_text else ""
-    text_col = (", array_join(transform(lines, e -> e.text), char(10)) AS record_text"
+    # With text, a line's text is kept only when its record piece holds a bad
+    # line or may continue in another bucket, so valid records' text is not
+    # shuffled. A bad line is one that alone makes its record invalid.
+    bad_line = (f"rec_start IS NULL OR (is_header AND NOT (header.ok AND header.epoch IS NOT NULL"
+                f" AND header.epoch <= {MAX_EPOCH_SECONDS} AND NOT (header.subject RLIKE {kp}"
+                f" AND try_cast(regexp_extract(header.subject, {kp}, 2) AS INT) IS NULL)))"
+                f" OR bad_numstat OR too_big")
+    flagged = (f"flagged AS (SELECT *, max(CASE WHEN {bad_line} THEN 1 ELSE 0 END) OVER "
+               f"(PARTITION BY log_file, bucket, rec_start) = 1 AS piece_bad FROM per_line),"
+               if with_text else "")
+    source = "flagged" if with_text else "per_line"
+    text_agg = (", array_sort(collect_list(CASE WHEN piece_bad OR spans THEN "
+                "named_struct('line_no', line_no, 'text', text) END)) AS lines"
                 if with_text else "")
+    text_col = (", CASE WHEN reason IS NOT NULL THEN array_join(transform(lines, e -> e.text), "
+                "char(10)) END AS record_text" if with_text else "")
     return f"""
 -- Each line parsed on its own; get() gives null past the end of a short split.
 WITH split_lines AS (
-  SELECT log_file, rec_start, line_no, text, is_header,
+  SELECT log_file, rec_start, line_no, text, is_header, bucket, spans,
          CASE WHEN NOT is_header THEN split(text, {_lit(chr(92) + "s+")}, 3) END AS parts
   FROM {{tagged}}
 ),
@@ -130,7 +148,7 @@ tokens AS (
   FROM split_lines
 ),
 per_line AS (
-  SELECT log_file, rec_start, line_no, text,
+  SELECT log_file, rec_start, line_no, text, bucket, spans, is_header,
          CASE WHEN is_header THEN named_struct(
            'ok', text RLIKE {hp},
            'hash', regexp_extract(text, {hp}, 1),
@@ -147,6 +165,7 @@ per_line AS (
            'removed', try_cast(r AS INT)) END AS change
   FROM tokens
 ),
+{flagged}
 -- One row per record. A record has one header line; collecting it (rather
 -- than first()) keeps every aggregate hash-based, with no sort of the lines.
 records AS (
@@ -155,7 +174,7 @@ records AS (
          bool_or(bad_numstat) AS bad_numstat, bool_or(too_big) AS too_big,
          count_if(is_binary) AS binary_dropped,
          array_sort(collect_list(change)) AS changes{text_agg}
-  FROM per_line GROUP BY log_file, rec_start
+  FROM {source} GROUP BY log_file, rec_start
 )
 SELECT log_file, rec_start, first_line_no,
        CASE WHEN rec_start IS NULL THEN {_lit(REASONS[0])}
@@ -192,8 +211,8 @@ def parsed_commit_records(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
     log_file, rec_start (position of the opening separator; null for text
     before a file's first separator), first_line_no (position of its first
     non-empty line), reason (null for a valid record), the commit columns,
-    binary_dropped and, with ``with_text``, record_text (its lines joined by
-    a line feed).
+    binary_dropped and, with ``with_text``, record_text (for an invalid
+    record, its lines joined by a line feed; null for a valid one).
     """
     return parse_tagged_lines(tagged_lines(lines, suffix, bucket_lines), with_text)
 
@@ -206,36 +225,20 @@ def tagged_lines(lines: DataFrame, suffix: str = COMMIT_SUFFIX,
                                   lines=lines.select("log_file", "line_no", "line"))
 
 
-def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
-    """Invalid records with their text, gathering text only for those records.
-
-    Validity is decided without the text; the lines of the (rare) invalid
-    records are then picked out by a semi join on the record key, so the
-    text of valid records never crosses a shuffle.
-    """
-    key = ["log_file", "rec_start"]
-    bad = (parse_tagged_lines(tagged).where(F.col("reason").isNotNull())
-           .select(*key, "first_line_no", "reason"))
-
-    def on(a: DataFrame, b: DataFrame):
-        return (a["log_file"] == b["log_file"]) & a["rec_start"].eqNullSafe(b["rec_start"])
-
-    keys = bad.select(*key)
-    lines = tagged.join(keys, on(tagged, keys), "left_semi")
-    texts = (lines.groupBy(*key)
-             .agg(F.array_join(F.transform(
-                 F.array_sort(F.collect_list(F.struct("line_no", "text"))),
-                 lambda e: e["text"]), "\n").alias("record_text")))
-    return (bad.join(texts, on(bad, texts), "inner")
-            .select(bad["log_file"], "first_line_no", "record_text", "reason"))
-
-
 def parse_tagged_lines(tagged: DataFrame, with_text: bool = False) -> DataFrame:
     """Parse lines already assigned to records (log_file, rec_start, line_no,
-    text, is_header) into one row per record, as ``parsed_commit_records``."""
+    text, is_header, bucket, spans) into one row per record, as
+    ``parsed_commit_records``."""
     return tagged.sparkSession.sql(_parse_sql(with_text), tagged=tagged)
 
 
+def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Invalid records of tagged lines, with their text."""
+    return (parse_tagged_lines(tagged, with_text=True)
+            .where(F.col("reason").isNotNull())
+            .select("log_file", "first_line_no", "record_text", "reason"))
+
+
 COMMIT_COLUMNS = ("hash", "author", "time", "project", "story", "message", "files")
 
 

@@ -68,9 +68,12 @@ def test_workspace_coupling_components(spark, data_dir):
 def test_tiny_buckets_rebuild_the_same_records(spark, small_folder):
     # Buckets of three positions force records to span many buckets.
     lines = X.read_log_lines(spark, small_folder)
-    base = spark_rows(CL.parsed_commit_records(lines, with_text=True))
-    tiny = spark_rows(CL.parsed_commit_records(lines, bucket_lines=3, with_text=True))
+    base = spark_rows(CL.parsed_commit_records(lines))
+    tiny = spark_rows(CL.parsed_commit_records(lines, bucket_lines=3))
     assert base and bag_diff(base, tiny) == ([], [])
+    bad = spark_rows(CL.quarantine_from_tagged(CL.tagged_lines(lines)))
+    bad_tiny = spark_rows(CL.quarantine_from_tagged(CL.tagged_lines(lines, bucket_lines=3)))
+    assert bad and bag_diff(bad, bad_tiny) == ([], [])
 
 
 def test_sparse_line_numbers_and_crlf(spark):
