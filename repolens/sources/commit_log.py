@@ -56,7 +56,8 @@ def _tag_sql(suffix: str, bucket_lines: int) -> str:
     """Record rebuilding over ``{lines}``: every non-empty, non-separator line
     with log_file, rec_start (position of the separator that opened its
     record; null before a file's first separator), line_no, text (one
-    trailing CR dropped) and is_header (the line follows a separator).
+    trailing CR dropped), is_header (the line follows a separator), bucket
+    and spans (its record may continue in a neighbouring bucket).
 
     Written as SQL so that the whole plan is handed to Spark in one call.
     """
