@@ -19,6 +19,11 @@ CODE_EXTENSIONS = ("java", "rb", "js", "htm", "html", "jsp", "css")
 SUBJECT_KEY_PATTERN = r"^(?s)\s*([^-]+)-([0-9]+)(.*)\z"
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions.columns import sql_literal as _lit
 from .export_folder import COMMIT_SUFFIX, is_read_file
 
 SEPARATOR = "====="
@@ -47,11 +48,6 @@ def select_log_lines(lines: DataFrame, suffix: str = COMMIT_SUFFIX) -> DataFrame
     return lines.where(is_read_file("log_file", suffix))
 
 
-def _lit(text: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _tag_sql(suffix: str, bucket_lines: int) -> str:
     """Record rebuilding over ``{lines}``: every non-empty, non-separator line
     with log_file, rec_start (position of the separator that opened its

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import sql_literal
 from ..schema import ITEM_XML_DDL
 from .export_folder import ISSUE_SUFFIX, is_read_file
 
@@ -47,29 +48,42 @@ def developers(customfields: Column, needle: str = DEVELOPER_FIELD) -> Column:
 
 def parse_items(items: DataFrame, developer_field: str = DEVELOPER_FIELD) -> DataFrame:
     """Parse every item; reason is null for an item that becomes an issue."""
-    x = F.from_xml(F.col("item_xml"), ITEM_XML_DDL, XML_OPTIONS)
-    return issue_fields(items.select("export_file", "item_no", x.alias("x")), developer_field)
+    options = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in XML_OPTIONS.items())
+    staged = items.selectExpr(
+        "export_file", "item_no",
+        f"from_xml(item_xml, {sql_literal(ITEM_XML_DDL)}, map({options})) AS x")
+    return issue_fields(staged, developer_field)
 
 
 def issue_fields(staged: DataFrame, developer_field: str = DEVELOPER_FIELD) -> DataFrame:
     """Issue columns and the reason for a bad item, from export_file, item_no
-    and x, the item read with the item schema (including _corrupt_record)."""
-    key = F.col("x.key")
-    story = F.regexp_extract(key, KEY_PATTERN, 2).try_cast("int")
-    reason = (F.when(F.col("x._corrupt_record").isNotNull(), ISSUE_REASONS[0])
-              .when(key.isNull(), ISSUE_REASONS[1])
-              .when(~key.rlike(KEY_PATTERN), ISSUE_REASONS[2])
-              .when(story.isNull(), ISSUE_REASONS[3]))
-    return staged.select(
+    and x, the item read with the item schema (including _corrupt_record).
+
+    Written as SQL expressions so that the projection is handed to Spark in
+    one call.
+    """
+    kp = sql_literal(KEY_PATTERN)
+    story = f"try_cast(regexp_extract(x.key, {kp}, 2) AS INT)"
+    first_dev_field = (f"get(filter(x.customfields.customfield, f -> "
+                       f"coalesce(contains(f.customfieldname, {sql_literal(developer_field)}), "
+                       f"false)), 0)")
+    r = ISSUE_REASONS
+    return staged.selectExpr(
         "export_file", "item_no",
-        reason.alias("reason"),
-        F.coalesce(F.col("x.title"), F.lit("")).alias("title"),
-        F.regexp_extract(key, KEY_PATTERN, 1).alias("project"),
-        story.alias("story"),
-        F.coalesce(F.col("x.type"), F.lit("")).alias("type"),
-        F.coalesce(F.col("x.resolution"), F.lit("")).alias("status"),
-        developers(F.col("x.customfields"), developer_field).alias("devs"),
-        F.col("x.created").alias("created"))
+        f"""CASE WHEN x._corrupt_record IS NOT NULL THEN '{r[0]}'
+                 WHEN x.key IS NULL THEN '{r[1]}'
+                 WHEN NOT x.key RLIKE {kp} THEN '{r[2]}'
+                 WHEN {story} IS NULL THEN '{r[3]}' END AS reason""",
+        "coalesce(x.title, '') AS title",
+        f"regexp_extract(x.key, {kp}, 1) AS project",
+        f"{story} AS story",
+        "coalesce(x.type, '') AS type",
+        "coalesce(x.resolution, '') AS status",
+        # The first matching field gives the values; [] when it has none.
+        f"""CASE WHEN {first_dev_field} IS NOT NULL
+                 THEN coalesce({first_dev_field}.customfieldvalues.customfieldvalue,
+                               CAST(array() AS ARRAY<STRING>)) END AS devs""",
+        "x.created AS created")
 
 
 def _fail_on_invalid(parsed: DataFrame) -> DataFrame:
