@@ -1,6 +1,7 @@
 """Graph components, pair expansion and record rebuilding on small built inputs."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,26 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     assert not only_spark and not only_python
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_components_of_random_graphs(spark, seed):
+    # Sparse random graphs have leaves with several centres, chains and cycles.
+    rng = random.Random(seed)
+    nodes = [f"n{i:02d}" for i in range(60)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(45)]
+    got = spark_rows(graph.connected_components(
+        spark.createDataFrame([(v,) for v in nodes], "node string"),
+        spark.createDataFrame(edges, "src string, dst string")))
+    want = brute.components(nodes, [e for e in edges if e[0] != e[1]])
+    assert bag_diff(got, want) == ([], [])
+    assert len(got) == len(nodes)
+
+
+def test_leaf_between_two_centres_joins_them(spark):
+    edges = spark.createDataFrame([("a", "c"), ("b", "c")], "src string, dst string")
+    got = {tuple(r) for r in graph.component_labels(edges).collect()}
+    assert got == {("a", "a"), ("b", "a"), ("c", "a")}
+
+
 def test_unordered_pairs(spark):
     df = spark.createDataFrame([(["a", "b", "c", "d"],), (["a"],), ([],)], "s array<string>")
     got = [[(p["a"], p["b"]) for p in r[0]] for r in df.select(unordered_pairs("s")).collect()]
