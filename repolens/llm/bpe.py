@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 16 << 20  # of text that is encoded together
-KNOWN_RUNS = 400_000  # encodings a task keeps from earlier batches
+KNOWN_RUNS = 800_000  # encodings a task keeps from earlier batches
 
 
 def default_tokenizer() -> str:
@@ -66,34 +67,26 @@ class Vocabulary:
         self.ranks = {tuple(self.ids[bytes(letters[c] for c in part)] for part in m): rank
                       for rank, m in enumerate(merges)}
         self.bytes = {i: b for b, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.made = {self.ids[self.bytes[a] + self.bytes[b]]: (a, b, rank)
+                     for (a, b), rank in self.ranks.items()}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
-        self._fits: dict[tuple[int, int], bool] = {}
-
-    def merge(self, data: bytes) -> list[int]:
-        """The encoding of a short word by its definition: lowest rank merges first."""
-        out = [self.ids[data[i:i + 1]] for i in range(len(data))]
-        while len(out) > 1:
-            pairs = [self.ranks.get(p, len(self.ranks)) for p in zip(out, out[1:])]
-            best = min(pairs)
-            if best == len(self.ranks):
-                break
-            at = pairs.index(best)
-            out[at:at + 2] = [self.ids[self.bytes[out[at]] + self.bytes[out[at + 1]]]]
-        return out
-
-    def fits(self, before: int, token: int) -> bool:
-        """Whether BPE leaves ``token`` whole after ``before`` (-1: at the start)."""
-        found = self._fits.get((before, token))
-        if found is None:
-            head = [] if before < 0 else [before]
-            text = b"".join(self.bytes[t] for t in (*head, token))
-            found = self._fits[before, token] = self.merge(text) == [*head, token]
-        return found
+        self.fits = _Fits(self)
+        self.split = regex.compile(SPLIT).findall
+
+    def edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The parts of a token that touched its left (0) or right (1) end while
+        it was merged, each with the rank of the merge that ended it."""
+        out, until = [], len(self.ranks)
+        while True:
+            out.append((token, until))
+            if token not in self.made:
+                return out
+            until = self.made[token][2]
+            token = self.made[token][side]
 
     def encode_sorted(self, words: Iterable[bytes]) -> Iterator[list[int]]:
         """Encodings of ``words``, which come in sorted order."""
-        ids, fits, longest = self.ids, self.fits, self.longest
+        ids, fits = self.ids.get, self.fits
         last, cut = [-1], [0]  # by length of prefix: its last token and where that begins
         previous = b""
         for word in words:
@@ -103,32 +96,50 @@ class Vocabulary:
                     break
                 shared += 1
             del last[shared + 1:], cut[shared + 1:]
+            start = cut[shared]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = ids.get(word[start:end])
-                    if token is not None and fits(last[start], token):
-                        last.append(token)
-                        cut.append(start)
-                        break
+                # Exactly one token fits: mostly the last one grown by a byte, or a short one.
+                token = ids(word[start:end])
+                if token is None or not fits[last[start], token]:
+                    for start in range(end - 1, -1, -1):
+                        token = ids(word[start:end])
+                        if token is not None and fits[last[start], token]:
+                            break
+                last.append(token)
+                cut.append(start)
             out, end = [], len(word)
             while end:
                 out.append(last[end])
                 end = cut[end]
             previous = word
-            yield out[::-1]
+            out.reverse()
+            yield out
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Encodings of texts that hold no special tokens."""
+        parts = [[w.encode("utf-8", "replace") for w in self.split(t)] for t in texts]
+        words = sorted({w for p in parts for w in p})
+        known = dict(zip(words, self.encode_sorted(words)))
+        return [known[p[0]] if len(p) == 1 else [i for w in p for i in known[w]] for p in parts]
 
 
-def trie_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes texts that hold no special tokens, by the trie walk."""
-    vocabulary, split = Vocabulary(path), regex.compile(SPLIT).findall
+class _Fits(dict):
+    """Whether BPE keeps a token whole after another one (-1: at the start of a word).
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        parts = [[w.encode("utf-8", "replace") for w in split(t)] for t in texts]
-        words = sorted({w for p in parts for w in p})
-        known = dict(zip(words, vocabulary.encode_sorted(words)))
-        return [[i for w in p for i in known[w]] for p in parts]
+    It does unless some merge across the border comes before the merges that
+    end the two parts there; of equal merges the left one comes first.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
 
-    return encode
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        v, (before, token) = self.vocabulary, pair
+        found = before < 0 or not any(
+            v.ranks.get((x, y), len(v.ranks)) < min(x_until, y_until + 1)
+            for x, x_until in v.edge(before, 1) for y, y_until in v.edge(token, 0))
+        self[pair] = found
+        return found
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -152,28 +163,35 @@ class RunEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], special: dict[str, int]):
         self.encode, self.special = encode, special
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # number of each run
+        self.flat, self.ends = array("i"), array("q", [0])
 
-    def _lookup(self, runs: list[str]) -> list[np.ndarray]:
+    def _lookup(self, runs: list[str]) -> np.ndarray:
+        """The numbers of the runs, whose ids are flat[ends[number]:ends[number + 1]]."""
         new = [r for r in runs if r not in self.known]
         if len(self.known) + len(new) > KNOWN_RUNS:
-            self.known = {r: self.known[r] for r in runs if r in self.known}
-        self.known.update(zip(new, (np.array(x, np.int32) for x in self.encode(new))))
-        return [self.known[r] for r in runs]
+            self._forget()
+            new = runs
+        for run, ids in zip(new, self.encode(new)):
+            self.known[run] = len(self.known)
+            self.flat.extend(ids)
+            self.ends.append(len(self.flat))
+        return np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ends and ids of texts without special tokens."""
         counts, runs = _runs(texts)
         coded = runs.dictionary_encode()
-        ids = self._lookup(coded.dictionary.to_pylist())
-        which = coded.indices.to_numpy(zero_copy_only=False)
-        lengths = np.array([len(x) for x in ids], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        taken = lengths[which]
-        ends = np.cumsum(taken)
-        at = np.repeat(starts[which] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)
-        return np.concatenate(([0], ends))[np.cumsum(counts)], flat[at]
+        numbers = self._lookup(coded.dictionary.to_pylist())
+        which = numbers[coded.indices.to_numpy(zero_copy_only=False)]
+        bounds = np.array(self.ends)
+        lengths = (bounds[1:] - bounds[:-1])[which]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        at = np.repeat(bounds[which] - ends[:-1], lengths) + np.arange(ends[-1])
+        return ends[np.cumsum(counts)], np.array(self.flat)[at]
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ends and ids of the texts, in pieces of bounded size. Null is an empty text."""
@@ -213,7 +231,8 @@ def encode_column(text: str, tokenizer: str) -> Column:
     a text become those tokens, as the ``tokenizers`` library does.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = RunEncoder(trie_encoder(tokenizer), Vocabulary(tokenizer).special)
+        vocabulary = Vocabulary(tokenizer)
+        encoder = RunEncoder(vocabulary.encode, vocabulary.special)
         for texts in batches:
             parts = [pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids)
                      for ends, ids in encoder(texts)]
