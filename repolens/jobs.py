@@ -7,12 +7,13 @@ nothing is collected to the driver. Parameters default to the usual settings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import publish as P
+from . import stored_tables
 from .functions import columns as C
 from .plans import activity as A
 from .plans import approx as AP
@@ -46,20 +47,35 @@ def latest_issues_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ingest and the export folder.
 
-def ingest_commit_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return commits_table(spark, folder, strict)
+def _kept(df: DataFrame, folder: str, name: str, target: str | None) -> DataFrame:
+    location = target or stored_tables.default_location(df.sparkSession, folder, name)
+    return stored_tables.write_version(df, location)
 
 
-def ingest_issue_export(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return issues_table(spark, folder, strict)
+def ingest_commit_log(spark: SparkSession, folder: str, strict: bool = False,
+                      target: str | None = None) -> DataFrame:
+    """Write the commits table; return it read back. ``strict`` fails on invalid records."""
+    return _kept(commits_table(spark, folder, strict), folder, "commits", target)
 
 
-def commit_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.commit_record_quarantine(X.read_log_lines(spark, folder))
+def ingest_issue_export(spark: SparkSession, folder: str, strict: bool = False,
+                        target: str | None = None) -> DataFrame:
+    """Write the issues table; return it read back. ``strict`` fails on invalid items."""
+    return _kept(issues_table(spark, folder, strict), folder, "issues", target)
 
 
-def issue_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return IE.issue_item_quarantine(X.read_tracker_items(spark, folder))
+def commit_record_quarantine(spark: SparkSession, folder: str,
+                             target: str | None = None) -> DataFrame:
+    """Write the table of invalid commit records; return it read back."""
+    return _kept(CL.commit_record_quarantine(X.read_log_lines(spark, folder)), folder,
+                 "commit_quarantine", target)
+
+
+def issue_item_quarantine(spark: SparkSession, folder: str,
+                          target: str | None = None) -> DataFrame:
+    """Write the table of invalid issue items; return it read back."""
+    return _kept(IE.issue_item_quarantine(X.read_tracker_items(spark, folder)), folder,
+                 "issue_quarantine", target)
 
 
 def export_files_read(spark: SparkSession, folder: str,
@@ -212,9 +228,12 @@ def commit_hash_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return A.commit_hash_conflicts(commits_origin_table(spark, folder))
 
 
-def commits_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    return A.commits_deduplicated(commits_origin_table(spark, folder),
+def commits_deduplicated(spark: SparkSession, folder: str,
+                         target: str | None = None) -> DataFrame:
+    """Write the commits table with one row per hash; return it read back."""
+    rows = A.commits_deduplicated(commits_origin_table(spark, folder),
                                   X.read_landed_files(spark, folder))
+    return _kept(rows, folder, "commits_deduplicated", target)
 
 
 def late_landed_files(spark: SparkSession, folder: str, max_delay_days: int = 90) -> DataFrame:
@@ -259,8 +278,9 @@ def approx_commit_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # Issues.
 
-def issues_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_issues_table(spark, folder)
+def issues_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the keyed table of current issues; return it read back."""
+    return _kept(latest_issues_table(spark, folder), folder, "issues_latest", target)
 
 
 def issue_status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,13 +340,17 @@ def defects_per_project_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, folder: str,
                    report: str = "most_modified_files_in_bug_fixes",
-                   output_root: str | None = None, fmt: str = "json") -> DataFrame:
-    return P.publish_report(spark, folder, report, output_root, fmt)
+                   output_root: str | None = None, fmt: str = "json",
+                   parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """Publish one report; ``parameters`` are those of its function in plans.reports."""
+    return P.publish_report(spark, folder, report, output_root, fmt, parameters=parameters)
 
 
 def publish_all_reports(spark: SparkSession, folder: str, output_root: str | None = None,
-                        fmt: str = "json") -> DataFrame:
-    return P.publish_all_reports(spark, folder, None, output_root, fmt)
+                        fmt: str = "json", reports: Sequence[str] | None = None,
+                        parameters: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
+    """Publish the named reports, or all; ``parameters`` holds those of each report."""
+    return P.publish_all_reports(spark, folder, reports, output_root, fmt, parameters=parameters)
 
 
 def custom_report(spark: SparkSession, folder: str, output_root: str | None = None,
@@ -344,8 +368,9 @@ def bug_fix_commit_classifier(spark: SparkSession, folder: str, type: str = "Def
 
 def defect_prone_files_forecast(spark: SparkSession, folder: str,
                                 type: str = "Defect") -> DataFrame:
+    taken = X.read_landed_files(spark, folder).agg(F.max("landed_at"))
     return ML.defect_prone_files_forecast(commits_table(spark, folder),
-                                          latest_issues_table(spark, folder), type)
+                                          latest_issues_table(spark, folder), type, taken)
 
 
 def rename_chains(spark: SparkSession, folder: str) -> DataFrame:

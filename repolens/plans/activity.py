@@ -133,7 +133,8 @@ def commits_per_weekday_hour(commits: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 # Rename notations in numstat paths: 'prefix{old => new}suffix' and 'old => new'.
-BRACE_RENAME = r"^(?s)(.*?)\{(.*?) => (.*?)\}(.*)\z"
+# The prefix is empty or ends in '/', and the suffix is empty or starts with it.
+BRACE_RENAME = r"^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)\z"
 ARROW = " => "
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators import graph
 from ..operators.pairs import unordered_pairs
+from ..session import shared_dir
 
 DEFAULT_BLOCK = 256
 
@@ -28,30 +29,28 @@ def _set_id(s: Column) -> Column:
 
 def _block_pairs(sets: DataFrame, block: int) -> DataFrame:
     """Expand weighted sorted sets (set_id, s, w) into weighted pairs (a, b, w)."""
-    nb = F.ceil(F.size("s") / F.lit(block)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), nb - 1),
+    pieces = F.transform(F.sequence(F.lit(0), F.ceil(F.size("s") / block).cast("int") - 1),
                          lambda i: F.slice("s", i * block + 1, F.lit(block)))
-    idx = F.sequence(F.lit(0), nb - 1)
-    grid = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.filter(idx, lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    cells = (sets.select("set_id", "w", blocks.alias("blocks"), F.explode(grid).alias("g"))
-             .select("set_id", "w", F.col("g.i").alias("i"), F.col("g.j").alias("j"),
-                     F.element_at("blocks", F.col("g.i") + 1).alias("x"),
-                     F.element_at("blocks", F.col("g.j") + 1).alias("y"))
-             .repartition("set_id", "i", "j"))
-    cross = F.flatten(F.transform("x", lambda a: F.transform(
-        "y", lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    pairs = F.when(F.col("i") == F.col("j"), unordered_pairs("x")).otherwise(cross)
-    return cells.select(F.explode(pairs).alias("p"), "w").select("p.a", "p.b", "w")
+    within = sets.select("w", F.explode(pieces).alias("x")).select(
+        F.explode(unordered_pairs("x")).alias("p"), "w").select("p.a", "p.b", "w")
+    # Only sets of several blocks have pairs across blocks; each task gets the two it needs.
+    parts = sets.where(F.size("s") > block).select("set_id", "w", F.posexplode(pieces))
+    left = parts.toDF("set_id", "w", "i", "x").repartition("set_id", "i")
+    right = parts.toDF("other_id", "other_w", "j", "y")
+    cells = left.join(right, (F.col("set_id") == F.col("other_id")) & (F.col("i") < F.col("j")))
+    across = (cells.select("x", "y", "w").withColumn("a", F.explode("x"))
+              .select("a", F.explode("y").alias("b"), "w"))
+    return within.unionByName(across)
 
 
 def co_changed_file_pairs(commits: DataFrame, min_commits: int = 5,
                           block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs of paths changed together in at least ``min_commits`` commits."""
+    shared_dir(commits.sparkSession)
     sets = (commits.select(F.array_sort(F.array_distinct("files.path")).alias("s"))
             .where(F.size("s") >= 2)
             .groupBy("s").agg(F.count(F.lit(1)).alias("w"))
-            .withColumn("set_id", _set_id(F.col("s"))))
+            .withColumn("set_id", _set_id(F.col("s"))).checkpoint())
     members = sets.select("set_id", "w", F.explode("s").alias("path"))
     frequent = (members.groupBy("path").agg(F.sum("w").alias("n"))
                 .where(F.col("n") >= min_commits).select("path"))
@@ -72,8 +71,11 @@ def _workspace_sets(commits: DataFrame) -> DataFrame:
 
 def workspace_coupling(commits: DataFrame) -> DataFrame:
     """Pairs of directories changed in the same commit, and how many commits did so."""
-    sets = (_workspace_sets(commits).where(F.size("s") >= 2)
-            .groupBy("s").agg(F.count(F.lit(1)).alias("w")))
+    return _coupled(_workspace_sets(commits).where(F.size("s") >= 2)
+                    .groupBy("s").agg(F.count(F.lit(1)).alias("w")))
+
+
+def _coupled(sets: DataFrame) -> DataFrame:
     return (sets.select(F.explode(unordered_pairs("s")).alias("p"), "w")
             .groupBy(F.col("p.a").alias("workspace_a"), F.col("p.b").alias("workspace_b"))
             .agg(F.sum("w").alias("commits")))
@@ -81,8 +83,10 @@ def workspace_coupling(commits: DataFrame) -> DataFrame:
 
 def workspace_coupling_components(commits: DataFrame, min_commits: int = 50) -> DataFrame:
     """Clusters of directories linked by at least ``min_commits`` shared commits."""
-    nodes = _workspace_sets(commits).select(F.explode("s").alias("node"))
-    edges = (workspace_coupling(commits).where(F.col("commits") >= min_commits)
+    shared_dir(commits.sparkSession)
+    sets = _workspace_sets(commits).groupBy("s").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    nodes = sets.select(F.explode("s").alias("node"))
+    edges = (_coupled(sets).where(F.col("commits") >= min_commits)
              .select(F.col("workspace_a").alias("src"), F.col("workspace_b").alias("dst")))
     comps = graph.connected_components(nodes, edges)
     return comps.select(F.col("node").alias("workspace"), F.col("component").alias("cluster"),

@@ -22,6 +22,8 @@ from .reports import changes
 DEFECT = "Defect"
 HASH_FEATURES = 1 << 18
 # Split on anything but letters and digits; camel-case words stay whole.
+# Far beyond what the fits need: their tolerance ends them.
+MAX_ITERATIONS = 10_000
 TOKEN_PATTERN = "[^\\p{L}\\p{N}]+"
 
 
@@ -33,21 +35,24 @@ def _commit_text() -> Column:
 def _labelled_commits(commits: DataFrame, latest: DataFrame, type_: str) -> DataFrame:
     issues = latest.select(*KEY, (F.col("type") == type_).alias("is_defect"),
                            F.lit(True).alias("linked"))
-    return (commits.join(issues, list(KEY), "left")
+    # Commits without a key match nothing, so they do not meet in the join.
+    keyed = commits.where(F.col("project").isNotNull()).join(issues, list(KEY), "left")
+    rest = commits.where(F.col("project").isNull())
+    return (keyed.unionByName(rest, allowMissingColumns=True)
             .select("hash", "author", "time", C.story_id("project", "story").alias("story_id"),
                     _commit_text().alias("text"),
                     F.coalesce("linked", F.lit(False)).alias("linked"),
                     F.col("is_defect").cast("double").alias("label")))
 
 
-def fix_classifier_pipeline(reg: float = 0.3, max_iter: int = 50) -> Pipeline:
+def fix_classifier_pipeline(reg: float = 0.3, max_iter: int = MAX_ITERATIONS) -> Pipeline:
     """Word presence (hashed) into a regularised logistic regression.
 
     The regularisation keeps the model at the base rate when words carry no
     signal, instead of fitting noise.
     """
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=1),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=max_iter),
@@ -91,11 +96,10 @@ FORECAST_FEATURES = ("changes", "fix_changes", "authors", "churn", "total_change
 
 
 def file_period_history(commits: DataFrame, latest: DataFrame, type: str = DEFECT) -> DataFrame:
-    """Per file and active quarter: this quarter's activity and the history so far.
+    """Per file and quarter since its first change: the quarter's activity and the history so far.
 
-    label is 1 when the file receives a defect-fix change in the next
-    quarter. A file's rows are its active quarters, so windows over one file
-    stay small whatever the size of the history.
+    Quarters without a change count too, up to the newest quarter of all files.
+    label is 1 when the file receives a defect-fix change in the next quarter.
     """
     fixes = (latest.where(F.col("type") == type).select(*KEY).distinct()
              .withColumn("is_fix", F.lit(True)))
@@ -111,27 +115,37 @@ def file_period_history(commits: DataFrame, latest: DataFrame, type: str = DEFEC
                   F.sum(F.when(F.col("is_fix"), F.col("n")).otherwise(0)).alias("fix_changes"),
                   F.count_distinct("author").alias("authors"),
                   F.sum("lines").alias("churn")))
+    newest = panel.agg(F.max("period").alias("newest"))
+    quarters = (panel.groupBy("file").agg(F.min("period").alias("first")).join(newest, F.lit(True))
+                .select("file", F.explode(F.sequence("first", "newest")).alias("period")))
+    panel = quarters.join(panel, ["file", "period"], "left").fillna(
+        0, ["changes", "fix_changes", "authors", "churn"])
     upto = Window.partitionBy("file").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     hist = (panel
             .withColumn("total_changes", F.sum("changes").over(upto))
             .withColumn("total_fix_changes", F.sum("fix_changes").over(upto))
-            .withColumn("active_periods", F.count(F.lit(1)).over(upto)))
+            .withColumn("active_periods", F.count_if(F.col("changes") > 0).over(upto)))
     nxt = panel.select("file", (F.col("period") - 1).alias("period"),
                        (F.col("fix_changes") > 0).cast("double").alias("label"))
     return hist.join(nxt, ["file", "period"], "left").withColumn(
         "label", F.coalesce("label", F.lit(0.0)))
 
 
-def defect_prone_files_forecast(commits: DataFrame, latest: DataFrame, type: str = DEFECT
-                                ) -> DataFrame:
+def defect_prone_files_forecast(commits: DataFrame, latest: DataFrame, type: str = DEFECT,
+                                until: DataFrame | None = None) -> DataFrame:
     """Probability that each file gets a defect-fix change in the next quarter.
 
-    A logistic model is fitted on every file-quarter whose next quarter is
-    already observed, then applied to each file's latest active quarter.
-    Returns file, period (quarter index of that latest activity), the
-    history features and fix_probability.
+    Every file is scored as of one quarter, the newest one, for the quarter
+    after it. ``until`` is a one-row table whose only column is the time at
+    which the history was taken: commits dated later come from bad clocks and
+    are left out. The model is fitted on quarters whose next quarter is
+    complete. Returns file, period (the newest quarter's index), the history
+    features and fix_probability.
     """
     shared_dir(commits.sparkSession)
+    if until is not None:
+        commits = (commits.join(until.toDF("until_"), F.lit(True))
+                   .where("until_ is null or time <= until_").drop("until_"))
     hist = file_period_history(commits, latest, type).checkpoint()
     last = hist.agg(F.max("period")).scalar()
     feats = [F.log1p(F.col(c).cast("double")).alias(c) for c in FORECAST_FEATURES]
@@ -141,12 +155,9 @@ def defect_prone_files_forecast(commits: DataFrame, latest: DataFrame, type: str
                                 outputCol="features")
     data = data.select("*", *[F.col("_f")[i].alias(f"x{i}")
                               for i in range(len(FORECAST_FEATURES))])
-    train = data.where(F.col("period") < last)
+    train = data.where(F.col("period") < last - 1)
     model = Pipeline(stages=[assembler, LogisticRegression(labelCol="label", regParam=0.01,
-                                                           maxIter=50)]).fit(train)
-    latest_rows = data.withColumn(
-        "rk", F.row_number().over(Window.partitionBy("file").orderBy(F.desc("period")))
-    ).where(F.col("rk") == 1)
-    scored = model.transform(latest_rows)
+                                                           maxIter=MAX_ITERATIONS)]).fit(train)
+    scored = model.transform(data.where(F.col("period") == last))
     return scored.select("file", "period", *FORECAST_FEATURES,
                          vector_to_array("probability")[1].alias("fix_probability"))

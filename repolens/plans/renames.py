@@ -1,55 +1,67 @@
 """Rename chains: attribute every historical path to the path it has today.
 
-Each renamed path points to the target of its most recent rename. A path
-moves along the chain only to a rename recorded later than the step that
-reached it, so chains always go forward in time and cannot loop. Every step
-is a join of the current positions with the rename table; positions are
-checkpointed to the shared folder between steps.
+A file that arrives at a path by a rename leaves it with the first rename
+recorded after that, so every rename event has at most one successor and
+chains always go forward in time. Pointers to the last event of a chain double
+in length each round, so a chain of any length takes logarithmically many
+joins; the working table is checkpointed to the shared folder between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .activity import file_renames
+from .activity import ARROW, rename_new_path, rename_old_path
+from .reports import changes
 
-MAX_STEPS = 1000
 
+def rename_events(commits: DataFrame) -> DataFrame:
+    """Every rename once: src, dst and its time t in microseconds."""
+    path = F.col("path")
+    return (changes(commits).where(path.contains(ARROW))
+            .select(rename_old_path(path).alias("src"), rename_new_path(path).alias("dst"),
+                    F.unix_micros("time").alias("t")).where("src <> dst").distinct())
 
-def rename_edges(commits: DataFrame) -> DataFrame:
-    """One edge per renamed path: src, dst (latest rename target) and its time t."""
-    return (file_renames(commits)
-            .groupBy(F.col("old_path").alias("src"))
-            .agg(F.max_by(F.struct("new_path", "last_time"), "last_time").alias("e"))
-            .select("src", F.col("e.new_path").alias("dst"), F.col("e.last_time").alias("t")))
 
+def with_successors(events: DataFrame) -> DataFrame:
+    """Events with next: the first later rename away from the path they arrive at."""
+    event = F.struct("t", "src", "dst")
+    leaves = events.select(F.col("src").alias("path"), "t", event.alias("leaves"),
+                           F.lit(None).cast("struct<t:bigint,src:string,dst:string>").alias("event"))
+    arrives = events.select(F.col("dst").alias("path"), "t",
+                            F.lit(None).cast("struct<t:bigint,src:string,dst:string>")
+                            .alias("leaves"), event.alias("event"))
+    later = Window.partitionBy("path").orderBy(F.desc("t")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    return (leaves.unionByName(arrives).withColumn("next", F.min("leaves").over(later))
+            .where("event is not null").select("event", "next"))
 
-def rename_chains(commits: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Per renamed path: current_path at the end of its chain, hops and last_renamed."""
+
+def rename_chains(commits: DataFrame) -> DataFrame:
+    """Per renamed path: current_path at the end of its chain, hops and last_renamed.
+
+    A path that was renamed several times, because it was created anew, is
+    followed from its latest rename.
+    """
     shared_dir(commits.sparkSession)
-    edges = rename_edges(commits).checkpoint()
-    pos = edges.select(F.col("src").alias("path"), F.col("dst").alias("current_path"),
-                       F.col("t").alias("last_renamed"), F.lit(1).alias("hops"))
-    for _ in range(max_steps):
-        step = (pos.join(edges, pos["current_path"] == edges["src"], "left")
-                .select("path",
-                        F.col("current_path"), F.col("last_renamed"), F.col("hops"),
-                        (F.col("t") > F.col("last_renamed")).alias("moves"),
-                        F.col("dst"), F.col("t")))
-        nxt = step.select(
-            "path",
-            F.when(F.col("moves"), F.col("dst")).otherwise(F.col("current_path"))
-            .alias("current_path"),
-            F.when(F.col("moves"), F.col("t")).otherwise(F.col("last_renamed"))
-            .alias("last_renamed"),
-            (F.col("hops") + F.when(F.col("moves"), 1).otherwise(0)).alias("hops"),
-            F.coalesce(F.col("moves"), F.lit(False)).alias("moved")).checkpoint()
-        pos = nxt.drop("moved")
-        if nxt.where("moved").limit(1).count() == 0:
+    at = (with_successors(rename_events(commits))
+          .select("event", F.coalesce("next", "event").alias("last"),
+                  F.col("next").isNotNull().cast("bigint").alias("steps"))).checkpoint()
+    while True:
+        ahead = at.select(F.col("event").alias("of"), F.col("last").alias("further"),
+                          F.col("steps").alias("more"))
+        moved = (at.join(ahead, F.col("last") == F.col("of"))
+                 .select("event", F.col("further").alias("last"),
+                         (F.col("steps") + F.when(F.col("event") == F.col("last"), 0)
+                          .otherwise(F.col("more"))).alias("steps"),
+                         (F.col("last") != F.col("further")).alias("moved"))).checkpoint()
+        at = moved.drop("moved")
+        if moved.where("moved").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("rename chains did not end")
-    return pos.select("path", "current_path", F.col("hops").cast("bigint").alias("hops"),
-                      "last_renamed")
+    return (at.groupBy(F.col("event.src").alias("path"))
+            .agg(F.max(F.struct("event", "last", "steps")).alias("e"))
+            .select("path", F.col("e.last.dst").alias("current_path"),
+                    (F.col("e.steps") + 1).alias("hops"),
+                    F.timestamp_micros("e.last.t").alias("last_renamed")))

@@ -1,14 +1,14 @@
 WITH r AS (
   SELECT time,
-         CASE WHEN regexp_matches(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$')
-              THEN replace(regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 1)
-                           || regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 2)
-                           || regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 4), '//', '/')
+         CASE WHEN regexp_matches(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$')
+              THEN replace(regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 1)
+                           || regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 2)
+                           || regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 4), '//', '/')
               ELSE split_part(path, ' => ', 1) END AS old_path,
-         CASE WHEN regexp_matches(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$')
-              THEN replace(regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 1)
-                           || regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 3)
-                           || regexp_extract(path, '^(?s)(.*?)\{(.*?) => (.*?)\}(.*)$', 4), '//', '/')
+         CASE WHEN regexp_matches(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$')
+              THEN replace(regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 1)
+                           || regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 3)
+                           || regexp_extract(path, '^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)$', 4), '//', '/')
               ELSE substr(path, strpos(path, ' => ') + 4) END AS new_path
   FROM changes WHERE strpos(path, ' => ') > 0)
 SELECT old_path, new_path, count(*) AS changes, min(time) AS first_time, max(time) AS last_time

@@ -10,6 +10,7 @@ resumed, recomputing only the reports whose output is not known complete.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,26 +23,27 @@ from .sources import commit_log as CL
 from .sources import export_folder as X
 from .sources import issue_export as IE
 
-Report = Callable[[DataFrame, DataFrame], DataFrame]
+Report = Callable[..., DataFrame]
+Parameters = Mapping[str, Mapping[str, object]]
 
-# The built-in reports, each a function of (commits, issues).
+# The built-in reports, each a function of (commits, issues) and its own parameters.
 REPORTS: dict[str, Report] = {
-    "number_of_commits": lambda c, i: R.number_of_commits(c),
-    "checkins_per_author": lambda c, i: R.checkins_per_author(c),
-    "modifications_per_author": lambda c, i: R.modifications_per_author(c),
-    "checkins_per_project": lambda c, i: R.checkins_per_project(c),
-    "commits_per_workspace": lambda c, i: R.commits_per_workspace(c),
-    "commits_per_workspace_per_project": lambda c, i: R.commits_per_workspace_per_project(c),
-    "committers_per_workspace": lambda c, i: R.committers_per_workspace(c),
-    "committers_per_workspace_per_month": lambda c, i: R.committers_per_workspace_per_month(c),
-    "most_changed_code_files": lambda c, i: R.most_changed_code_files(c),
-    "times_author_modified_file": lambda c, i: R.times_author_modified_file(c),
-    "stories_touching_files": lambda c, i: R.stories_touching_files(c),
-    "issue_types_and_status": lambda c, i: R.issue_types_and_status(i),
-    "pairing_rate": lambda c, i: R.pairing_rate(i),
-    "stories_paired": lambda c, i: R.stories_paired(i),
-    "checkins_per_story": lambda c, i: R.checkins_per_story(c, i),
-    "most_modified_files_in_bug_fixes": lambda c, i: R.most_modified_files_in_bug_fixes(c, i),
+    "number_of_commits": lambda c, i, **p: R.number_of_commits(c, **p),
+    "checkins_per_author": lambda c, i, **p: R.checkins_per_author(c, **p),
+    "modifications_per_author": lambda c, i, **p: R.modifications_per_author(c, **p),
+    "checkins_per_project": lambda c, i, **p: R.checkins_per_project(c, **p),
+    "commits_per_workspace": lambda c, i, **p: R.commits_per_workspace(c, **p),
+    "commits_per_workspace_per_project": lambda c, i, **p: R.commits_per_workspace_per_project(c, **p),
+    "committers_per_workspace": lambda c, i, **p: R.committers_per_workspace(c, **p),
+    "committers_per_workspace_per_month": lambda c, i, **p: R.committers_per_workspace_per_month(c, **p),
+    "most_changed_code_files": lambda c, i, **p: R.most_changed_code_files(c, **p),
+    "times_author_modified_file": lambda c, i, **p: R.times_author_modified_file(c, **p),
+    "stories_touching_files": lambda c, i, **p: R.stories_touching_files(c, **p),
+    "issue_types_and_status": lambda c, i, **p: R.issue_types_and_status(i, **p),
+    "pairing_rate": lambda c, i, **p: R.pairing_rate(i, **p),
+    "stories_paired": lambda c, i, **p: R.stories_paired(i, **p),
+    "checkins_per_story": lambda c, i, **p: R.checkins_per_story(c, i, **p),
+    "most_modified_files_in_bug_fixes": lambda c, i, **p: R.most_modified_files_in_bug_fixes(c, i, **p),
 }
 
 STATUS = "_status"
@@ -49,6 +51,7 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("complete", T.BooleanType()),
+    T.StructField("made_from", T.StringType()),
 ])
 RESULT_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()),
@@ -69,8 +72,14 @@ def _status_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{STATUS}/{name}"
 
 
-def set_status(spark: SparkSession, root: str, name: str, rows: int, complete: bool) -> None:
-    (spark.createDataFrame([(name, rows, complete)], STATUS_SCHEMA)
+def made_from(folder: str, parameters: Mapping[str, object] | None) -> str:
+    """What a report was computed from, for its status: the inputs and its parameters."""
+    return json.dumps([folder, dict(parameters or {})], sort_keys=True, default=list)
+
+
+def set_status(spark: SparkSession, root: str, name: str, rows: int, complete: bool,
+               source: str = "") -> None:
+    (spark.createDataFrame([(name, rows, complete, source)], STATUS_SCHEMA)
      .coalesce(1).write.mode("overwrite").json(_status_location(root, name)))
 
 
@@ -81,22 +90,22 @@ def read_back(spark: SparkSession, df_schema: T.StructType, location: str, fmt:
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "json",
-            options: Mapping[str, str] | None = None) -> int:
+            options: Mapping[str, str] | None = None, source: str = "") -> int:
     """Replace the output of report ``name`` under ``root``; return its row count."""
     spark = df.sparkSession
-    set_status(spark, root, name, 0, False)
+    set_status(spark, root, name, 0, False, source)
     location = report_location(root, name)
     df.write.format(fmt).options(**(options or {})).mode("overwrite").save(location)
     rows = read_back(spark, df.schema, location, fmt, options).count()
-    set_status(spark, root, name, rows, True)
+    set_status(spark, root, name, rows, True, source)
     return rows
 
 
-def completed(spark: SparkSession, root: str) -> dict[str, int]:
-    """Reports whose published output is recorded complete, with their row counts."""
+def completed(spark: SparkSession, root: str) -> dict[tuple[str, str], int]:
+    """Row counts of complete outputs, by report and what it was made from."""
     try:
         st = spark.read.schema(STATUS_SCHEMA).json(f"{root.rstrip('/')}/{STATUS}/*")
-        return {r["report"]: r["rows"] for r in st.where(F.col("complete")).collect()}
+        return {(r["report"], r["made_from"]): r["rows"] for r in st.where(F.col("complete")).collect()}
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return {}
@@ -122,39 +131,52 @@ def _names(reports: Iterable[str] | None, catalog: Mapping[str, Report]) -> list
 def publish_report(spark: SparkSession, folder: str,
                    report: str = "most_modified_files_in_bug_fixes",
                    output_root: str | None = None, fmt: str = "json",
-                   options: Mapping[str, str] | None = None) -> DataFrame:
+                   options: Mapping[str, str] | None = None,
+                   parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Compute one named report and replace its published output."""
     fn = REPORTS[report]
     root = output_root or default_root(spark, fmt)
     commits = CL.ingest_commit_log(X.read_log_lines(spark, folder))
     issues = IE.ingest_issue_export(X.read_tracker_items(spark, folder))
-    rows = publish(fn(commits, issues), root, report, fmt, options)
+    rows = publish(fn(commits, issues, **(parameters or {})), root, report, fmt, options,
+                   made_from(folder, parameters))
     return spark.createDataFrame([(report, rows)], RESULT_SCHEMA)
 
 
 def publish_all_reports(spark: SparkSession, folder: str, reports: Iterable[str] | None = None,
                         output_root: str | None = None, fmt: str = "json",
-                        options: Mapping[str, str] | None = None) -> DataFrame:
+                        options: Mapping[str, str] | None = None,
+                        parameters: Parameters | None = None) -> DataFrame:
     """Parse both inputs once, then compute and publish every requested report."""
     names = _names(reports, REPORTS)
     root = output_root or default_root(spark, fmt)
     commits, issues = _inputs(spark, folder)
-    out = [(n, publish(REPORTS[n](commits, issues), root, n, fmt, options)) for n in names]
+    own = {n: (parameters or {}).get(n, {}) for n in names}
+    out = [(n, publish(REPORTS[n](commits, issues, **own[n]), root, n, fmt, options,
+                       made_from(folder, own[n]))) for n in names]
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
 def resume_report_batch(spark: SparkSession, folder: str, reports: Iterable[str] | None = None,
                         output_root: str | None = None, fmt: str = "json",
-                        options: Mapping[str, str] | None = None) -> DataFrame:
-    """Finish a stopped publish run: publish only reports not recorded complete."""
+                        options: Mapping[str, str] | None = None,
+                        parameters: Parameters | None = None) -> DataFrame:
+    """Finish a stopped publish run: publish only reports not recorded complete.
+
+    An output made from another folder or with other parameters is not complete.
+    """
     names = _names(reports, REPORTS)
     root = output_root or default_root(spark, fmt)
-    done = completed(spark, root)
+    own = {n: (parameters or {}).get(n, {}) for n in names}
+    stored = completed(spark, root)
+    done = {n: stored[n, made_from(folder, own[n])] for n in names
+            if (n, made_from(folder, own[n])) in stored}
     todo = [n for n in names if n not in done]
     fresh: dict[str, int] = {}
     if todo:
         commits, issues = _inputs(spark, folder)
-        fresh = {n: publish(REPORTS[n](commits, issues), root, n, fmt, options) for n in todo}
+        fresh = {n: publish(REPORTS[n](commits, issues, **own[n]), root, n, fmt, options,
+                            made_from(folder, own[n])) for n in todo}
     schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("recomputed", T.BooleanType())])
     rows = [(n, fresh[n], True) if n in fresh else (n, done[n], False) for n in names]
     return spark.createDataFrame(rows, schema)

@@ -8,7 +8,7 @@ well-formed land in the corrupt-record column and go to the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import sql_literal
@@ -23,6 +23,13 @@ DEVELOPER_FIELD = "Developer"
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
+# The item without comments and CDATA sections, whose text may look like tags.
+PLAIN_ITEM = r"""CASE WHEN contains(item_xml, '<!')
+    THEN regexp_replace(item_xml, r'(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->', '') ELSE item_xml END"""
+# Whether anything but white space follows the end of the root element.
+TRAILING = r"""(contains(plain, '</item') AND btrim(regexp_replace(
+    substring(plain, locate('</item', plain)), r'^</item\s*>', ''), ' \t\r\n') <> '')"""
+
 ISSUE_REASONS = ("malformed_xml", "missing_key", "bad_key", "story_out_of_range")
 
 ISSUE_COLUMNS = ("title", "project", "story", "type", "status", "devs")
@@ -33,25 +40,14 @@ def select_tracker_items(items: DataFrame, suffix: str = ISSUE_SUFFIX) -> DataFr
     return items.where(is_read_file("export_file", suffix))
 
 
-def developers(customfields: Column, needle: str = DEVELOPER_FIELD) -> Column:
-    """Values of the first custom field whose name contains ``needle``.
-
-    Null when no field name matches; [] when the first match has no values.
-    """
-    matches = F.filter(customfields["customfield"],
-                       lambda f: F.coalesce(f["customfieldname"].contains(needle), F.lit(False)))
-    first = F.get(matches, 0)
-    return F.when(first.isNotNull(),
-                  F.coalesce(first["customfieldvalues"]["customfieldvalue"],
-                             F.array().cast("array<string>")))
-
-
 def parse_items(items: DataFrame, developer_field: str = DEVELOPER_FIELD) -> DataFrame:
     """Parse every item; reason is null for an item that becomes an issue."""
     options = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in XML_OPTIONS.items())
-    staged = items.selectExpr(
+    staged = items.selectExpr("*", f"{PLAIN_ITEM} AS plain").selectExpr(
         "export_file", "item_no",
-        f"from_xml(item_xml, {sql_literal(ITEM_XML_DDL)}, map({options})) AS x")
+        f"from_xml(item_xml, {sql_literal(ITEM_XML_DDL)}, map({options})) AS x",
+        # The reader stops after the first root element; more text makes the item malformed.
+        f"{TRAILING} AS trailing")
     return issue_fields(staged, developer_field)
 
 
@@ -70,7 +66,7 @@ def issue_fields(staged: DataFrame, developer_field: str = DEVELOPER_FIELD) -> D
     r = ISSUE_REASONS
     return staged.selectExpr(
         "export_file", "item_no",
-        f"""CASE WHEN x._corrupt_record IS NOT NULL THEN '{r[0]}'
+        f"""CASE WHEN x._corrupt_record IS NOT NULL OR trailing THEN '{r[0]}'
                  WHEN x.key IS NULL THEN '{r[1]}'
                  WHEN NOT x.key RLIKE {kp} THEN '{r[2]}'
                  WHEN {story} IS NULL THEN '{r[3]}' END AS reason""",

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from repolens import jobs
+from repolens.sources import export_folder as X
 from repolens.plans import learning as ML
 from repolens.plans import renames as RN
 from repolens.schema import COMMITS
@@ -69,13 +70,18 @@ def test_forecast_history_matches_brute_force(spark, data_dir):
             per[(f["path"], q)][1] += (r["project"], r["story"]) in fix_keys
     hist = {(r["file"], r["period"]): r for r in
             ML.file_period_history(commits, latest).collect()}
-    assert set(hist) == set(per)
+    assert set(per) <= set(hist)
+    assert all(r["changes"] == 0 for k, r in hist.items() if k not in per)
     for k, (n, fixes) in per.items():
         assert (hist[k]["changes"], hist[k]["fix_changes"]) == (n, fixes)
         nxt = per.get((k[0], k[1] + 1))
         assert hist[k]["label"] == (1.0 if nxt and nxt[1] > 0 else 0.0)
-    out = jobs.defect_prone_files_forecast(spark, folder)
-    assert out.count() == len({f for f, _ in per})
+    taken = X.read_landed_files(spark, folder).agg(F.max("landed_at")).first()[0]
+    files = {f["path"] for r in commits.select("time", "files").collect() if r["time"] <= taken
+             for f in r["files"]}
+    out = jobs.defect_prone_files_forecast(spark, folder).select("file", "period").collect()
+    assert len(out) == len(files) and len({r["period"] for r in out}) == 1
+    assert out[0]["period"] <= taken.year * 4 + (taken.month - 1) // 3
 
 
 def test_rename_chains_follow_time(spark):
@@ -93,3 +99,32 @@ def test_rename_chains_follow_time(spark):
     assert got["src/mid/x.java"] == ("src/new/x.java", 1)
     assert got["lib/p.rb"] == ("lib/q.rb", 1)
     assert got["lib/q.rb"] == ("lib/r.rb", 1)
+
+
+def _rename_rows(renames):
+    t = dt.datetime(2015, 1, 1)
+    return [(f"h{i}", "a", t + dt.timedelta(minutes=i), None, None, "", [(path, 0, 0)])
+            for i, path in enumerate(renames)]
+
+
+def test_rename_chain_follows_the_first_rename_after_arrival(spark):
+    rows = _rename_rows(["x => a", "a => b", "a => c"])
+    got = {r["path"]: (r["current_path"], r["hops"]) for r in
+           RN.rename_chains(spark.createDataFrame(rows, COMMITS)).collect()}
+    assert got == {"x": ("b", 2), "a": ("c", 1)}
+
+
+def test_long_rename_chain(spark):
+    rows = _rename_rows([f"f{i} => f{i + 1}" for i in range(2000)])
+    got = {r["path"]: (r["current_path"], r["hops"]) for r in
+           RN.rename_chains(spark.createDataFrame(rows, COMMITS)).collect()}
+    assert len(got) == 2000 and got["f0"] == ("f2000", 2000) and got["f1999"] == ("f2000", 1)
+
+
+def test_rename_notation_ends_at_slashes(spark):
+    from repolens.plans.activity import file_renames
+    rows = _rename_rows(["src/{{name}}/{a => b}/x.py", "{old => new}/y", "d/{ => e}/z"])
+    got = {(r["old_path"], r["new_path"]) for r in
+           file_renames(spark.createDataFrame(rows, COMMITS)).collect()}
+    assert got == {("src/{{name}}/a/x.py", "src/{{name}}/b/x.py"), ("old/y", "new/y"),
+                   ("d/z", "d/e/z")}

@@ -26,7 +26,7 @@ def test_publish_replaces_even_with_an_empty_result(spark, scratch, fmt):
     assert P.publish(empty, scratch, "r", fmt) == 0
     back = P.read_back(spark, first.schema, P.report_location(scratch, "r"), fmt)
     assert back.count() == 0
-    assert P.completed(spark, scratch) == {"r": 0}
+    assert P.completed(spark, scratch) == {("r", ""): 0}
 
 
 def test_published_report_reads_back_exactly(spark, folder, scratch):
