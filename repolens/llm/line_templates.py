@@ -90,7 +90,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text_col: st
                                       F.col("line_keys").alias("cut_lines_"))
     lines = F.split(text_col, "\n")
     rest = F.filter(lines, lambda line: ~F.array_contains("cut_lines_", _line_key(line)))
-    joined = docs.join(cuts, F.xxhash64(text_col) == F.col("cut_key_"), "left")
+    # The table of cuts grows with the corpus, so both sides are shuffled at every size.
+    joined = docs.join(cuts.hint("merge"), F.xxhash64(text_col) == F.col("cut_key_"), "left")
     rest = joined.withColumn("cut_rest_", F.when(F.col("cut_lines_").isNotNull(), rest))
     shorter = F.array_join("cut_rest_", "\n")
     cut = F.length(shorter) >= (1 - MAX_DROPPED) * F.length(text_col)
