@@ -28,8 +28,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 16 << 20  # of text that is encoded together
-KNOWN_RUNS = 800_000  # encodings a task keeps from earlier batches
+BATCH_BYTES = 6 << 20  # of text that is encoded together
+KNOWN_RUNS = 300_000  # encodings a task keeps from earlier batches
 
 
 def default_tokenizer() -> str:
@@ -67,23 +67,12 @@ class Vocabulary:
         self.ranks = {tuple(self.ids[bytes(letters[c] for c in part)] for part in m): rank
                       for rank, m in enumerate(merges)}
         self.bytes = {i: b for b, i in self.ids.items()}
-        self.made = {self.ids[self.bytes[a] + self.bytes[b]]: (a, b, rank)
-                     for (a, b), rank in self.ranks.items()}
+        merged = {self.ids[self.bytes[a] + self.bytes[b]]: (a, b, rank)
+                  for (a, b), rank in self.ranks.items()}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
-        self.fits = _Fits(self)
+        self.fits = _Fits(merged, self.ranks)
         self.split = regex.compile(SPLIT).findall
 
-    def edge(self, token: int, side: int) -> list[tuple[int, int]]:
-        """The parts of a token that touched its left (0) or right (1) end while
-        it was merged, each with the rank of the merge that ended it."""
-        out, until = [], len(self.ranks)
-        while True:
-            out.append((token, until))
-            if token not in self.made:
-                return out
-            until = self.made[token][2]
-            token = self.made[token][side]
-
     def encode_sorted(self, words: Iterable[bytes]) -> Iterator[list[int]]:
         """Encodings of ``words``, which come in sorted order."""
         ids, fits = self.ids.get, self.fits
@@ -130,14 +119,25 @@ class _Fits(dict):
     end the two parts there; of equal merges the left one comes first.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, merged: dict[int, tuple[int, int, int]], ranks: dict[tuple[int, int], int]):
+        self.merged, self.ranks = merged, ranks  # parts and rank of each token; rank of each pair
+
+    def edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The parts of a token that touched its left (0) or right (1) end while
+        it was merged, each with the rank of the merge that ended it."""
+        out, until = [], len(self.ranks)
+        while True:
+            out.append((token, until))
+            if token not in self.merged:
+                return out
+            until = self.merged[token][2]
+            token = self.merged[token][side]
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        v, (before, token) = self.vocabulary, pair
+        before, token = pair
         found = before < 0 or not any(
-            v.ranks.get((x, y), len(v.ranks)) < min(x_until, y_until + 1)
-            for x, x_until in v.edge(before, 1) for y, y_until in v.edge(token, 0))
+            self.ranks.get((x, y), len(self.ranks)) < min(x_until, y_until + 1)
+            for x, x_until in self.edge(before, 1) for y, y_until in self.edge(token, 0))
         self[pair] = found
         return found
 
@@ -202,6 +202,7 @@ class RunEncoder:
             limit = (sizes[lo - 1] if lo else 0) + BATCH_BYTES
             hi = max(lo + 1, int(np.searchsorted(sizes, limit, "right")))
             yield self._piece(texts[lo:hi])
+            pa.default_memory_pool().release_unused()
             lo = hi
 
     def _piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -255,10 +256,16 @@ def decode_column(ids: str, tokenizer: str) -> Column:
             out = []
             for row in rows:
                 at = row.values
-                data = b"" if at is None else b"".join(
-                    pieces.take(at.filter(pc.and_(pc.greater_equal(at, 0),
-                                                  pc.less(at, len(pieces))))).to_pylist())
-                out.append(data.decode("utf-8", "replace"))
+                if at is None or not len(at):
+                    out.append("")
+                    continue
+                known_ids = pc.and_(pc.greater_equal(at, 0), pc.less(at, len(pieces)))
+                # The values of the taken tokens lie one after the other in memory.
+                taken = pieces.take(at.filter(known_ids))
+                data = taken.buffers()[2]
+                size = pc.sum(pc.binary_length(taken)).as_py() or 0
+                out.append(data.slice(0, size).to_pybytes().decode("utf-8", "replace")
+                           if size else "")
             yield pa.array(out, pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
