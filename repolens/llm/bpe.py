@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,7 +28,9 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 6 << 20  # of text that is encoded together
-KNOWN_RUNS = 300_000  # encodings a task keeps from earlier batches
+KNOWN_RUNS = 1_000_000  # encodings a task keeps from earlier batches
+JOINED_RUNS = 256  # new runs that are encoded as one text
+CUT = r" [^\s\p{Z}\x0b\x1c-\x1f\x85]"  # a space and a visible character
 
 
 def default_tokenizer() -> str:
@@ -153,7 +154,7 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     marked = pc.replace_substring(texts, " ", "\0 ")
     if pc.any(odd).as_py():
         marked = pc.if_else(odd, pc.replace_substring_regex(
-            texts, r" ([^\s\p{Z}\x0b\x1c-\x1f\x85])", "\0 \\1"), marked)
+            texts, f"({CUT})", "\0\\1"), marked)
     runs = pc.split_pattern(marked, "\0")
     return pc.list_value_length(runs).to_numpy(zero_copy_only=False), runs.flatten()
 
@@ -161,37 +162,59 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 class RunEncoder:
     """Encodes whole texts, each distinct run once; keeps encodings between batches."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], special: dict[str, int]):
-        self.encode, self.special = encode, special
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: Vocabulary):
+        self.encode, self.special = encode, vocabulary.special
+        self.sizes = np.zeros(max(vocabulary.bytes) + 1, np.int64)  # bytes of each token
+        for i, token in vocabulary.bytes.items():
+            self.sizes[i] = len(token)
+        # Joined runs must not spell a special token across their border.
+        self.joined = 1 if any(" " in s for s in self.special) else JOINED_RUNS
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}  # number of each run
-        self.flat, self.ends = array("i"), array("q", [0])
-
-    def _lookup(self, runs: list[str]) -> np.ndarray:
-        """The numbers of the runs, whose ids are flat[ends[number]:ends[number + 1]]."""
-        new = [r for r in runs if r not in self.known]
-        if len(self.known) + len(new) > KNOWN_RUNS:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _encoded(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ends and ids of the runs. Most are encoded joined, and told apart by their bytes."""
+        bounds = np.frombuffer(runs.buffers()[1], np.int64)[runs.offset:][:len(runs) + 1]
+        opens = ~pc.match_substring_regex(runs, f"^{CUT}").to_numpy(zero_copy_only=False)
+        opens[::self.joined] = True
+        cuts = [*bounds[:-1][opens].tolist(), int(bounds[-1])]
+        data = memoryview(runs.buffers()[2] or b"")
+        texts = [str(data[a:b], "utf-8") for a, b in zip(cuts, cuts[1:])]
+        ids = np.concatenate([np.array(x, np.int32) for x in self.encode(texts)])
+        done = np.concatenate(([0], np.cumsum(self.sizes[ids])))
+        ends = np.searchsorted(done, bounds[1:] - bounds[0], "right") - 1
+        if not np.array_equal(done[ends], bounds[1:] - bounds[0]):
+            raise ValueError("a token reaches over the border of two runs")
+        return ends, ids
+
+    def _lookup(self, runs: pa.Array) -> np.ndarray:
+        """The numbers of the runs, whose ids are ids[ends[number]:ends[number + 1]]."""
+        found = pc.index_in(runs, value_set=self.known)
+        missing = found.is_null()
+        new = runs.filter(missing)
+        if len(self.known) and len(self.known) + len(new) > KNOWN_RUNS:
             self._forget()
-            new = runs
-        for run, ids in zip(new, self.encode(new)):
-            self.known[run] = len(self.known)
-            self.flat.extend(ids)
-            self.ends.append(len(self.flat))
-        return np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
+            return self._lookup(runs)
+        numbers = found.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(new):
+            numbers[missing.to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
+            ends, ids = self._encoded(new)
+            self.known = pa.concat_arrays([self.known, new])
+            self.ends = np.concatenate((self.ends, ends + self.ends[-1]))
+            self.ids = np.concatenate((self.ids, ids))
+        return numbers
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ends and ids of texts without special tokens."""
         counts, runs = _runs(texts)
         coded = runs.dictionary_encode()
-        numbers = self._lookup(coded.dictionary.to_pylist())
+        numbers = self._lookup(coded.dictionary)
         which = numbers[coded.indices.to_numpy(zero_copy_only=False)]
-        bounds = np.array(self.ends)
-        lengths = (bounds[1:] - bounds[:-1])[which]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        at = np.repeat(bounds[which] - ends[:-1], lengths) + np.arange(ends[-1])
-        return ends[np.cumsum(counts)], np.array(self.flat)[at]
+        found = pa.LargeListArray.from_arrays(self.ends, self.ids).take(pa.array(which))
+        return found.offsets.to_numpy()[np.cumsum(counts)], found.flatten().to_numpy()
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ends and ids of the texts, in pieces of bounded size. Null is an empty text."""
@@ -233,7 +256,7 @@ def encode_column(text: str, tokenizer: str) -> Column:
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(tokenizer)
-        encoder = RunEncoder(vocabulary.encode, vocabulary.special)
+        encoder = RunEncoder(vocabulary.encode, vocabulary)
         for texts in batches:
             parts = [pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids)
                      for ends, ids in encoder(texts)]

@@ -125,7 +125,7 @@ def document_keys(ids: np.ndarray, missing: np.ndarray) -> np.ndarray:
                     _mixed(ids.view(np.uint64) ^ _mixed(repeat, 1), 2))
 
 
-def _library_encoder(path: str) -> RunEncoder:
+def _library_encoder(path: str, vocabulary: Vocabulary) -> RunEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
@@ -133,7 +133,7 @@ def _library_encoder(path: str) -> RunEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return RunEncoder(encode, Vocabulary(path).special)
+    return RunEncoder(encode, vocabulary)
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
@@ -149,12 +149,12 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
         encoder, out, keys, lengths = None, None, [], []
         for batch in batches:
             if encoder is None:
-                encoder = _library_encoder(tokenizer)
+                vocabulary = Vocabulary(tokenizer)
+                encoder = _library_encoder(tokenizer, vocabulary)
                 name = new_name(folder, ".ids")
                 system, path = located(f"{folder}/{name}")
                 out = system.open_output_stream(path)
-                vocabulary = Vocabulary(tokenizer).bytes
-                kind = np.dtype("<u2" if max(*vocabulary, end_id) < 1 << 16 else "<u4")
+                kind = np.dtype("<u2" if max(*vocabulary.bytes, end_id) < 1 << 16 else "<u4")
             keys.append(batch["doc_id"])
             for ends, ids in encoder(batch["text"]):
                 lengths.append(np.diff(ends, prepend=0) + 1)

@@ -133,7 +133,7 @@ def test_trie_encoding_equals_the_library(tokenizer):
     signs = [*" \n\t  abst're12²½é一\x00\x1c\x85　_-.", "the ", " tion", "<|endoftext|>", "😀"]
     texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(40))) for _ in range(3000)]
     texts += ["", " ", "a  b", "a" * 5000, "end.\n  Start", "\n\n x"]
-    encoder, got = bpe.RunEncoder(vocabulary.encode, vocabulary.special), []
+    encoder, got = bpe.RunEncoder(vocabulary.encode, vocabulary), []
     for ends, ids in encoder(pa.array(texts)):
         got += [x.tolist() for x in np.split(ids, ends[:-1])]
     assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
