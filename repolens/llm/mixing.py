@@ -1,15 +1,17 @@
 """Interleaving sources to target weights by proportionate-fair scheduling.
 
-Documents of a source are taken in blocks. With weight w, block j of a source
-is released at slot floor(j / w) and due at slot ceil((j + 1) / w); in every
-slot the released block that is due first comes next. Every source is then
-always less than one block from its share of the mix, for as long as all
-sources last. When a source has run out, the others go on in the same order,
-so every document appears once.
-
-Weights are whole numbers of slots in a cycle, so the schedule repeats: one
-cycle is worked out, whatever the number of documents, and a block's slot
-follows from its number.
+Documents of a source are taken in blocks, and the mix in cycles of about
+CYCLE_SLOTS blocks. A source's turns in a cycle are whole, and what rounding
+leaves over is carried into the next cycle, so the shares follow the exact
+weights however long the mix is; a source with a small weight has no turn in
+most cycles. With n turns in a cycle of c slots, turn j is released at slot
+floor(j * c / n) and due at slot ceil((j + 1) * c / n); in every slot the
+released block that is due first comes next.
+
+Within a cycle every source is less than one block from its share of the cycle.
+Where cycles meet it is off its exact weight by half a block, and by its weight
+times half a block for every source, at most. When a source has run out, the
+others go on in the same order, so every document appears once.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 
 from .tables import stored
 
-CYCLE_SLOTS = 1000  # about; every source has one at least
+CYCLE_SLOTS = 1000  # about
 BLOCK_ROWS = 16
 BUCKET_ROWS = 1000  # rows of a source that are numbered together
+SCHEDULE_TASKS = 32  # that work out the cycles
+BLOCKS_AT_ONCE = 4096  # in one array, when blocks are listed
 
 
 def _source_key(source: str) -> Column:
@@ -40,42 +44,55 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", power: float =
         F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def cycle_schedule(weights: DataFrame, slots: int = CYCLE_SLOTS) -> DataFrame:
-    """One cycle of the schedule, earliest deadline first.
+def block_slots(sizes: DataFrame, weights: DataFrame, slots: int = CYCLE_SLOTS) -> DataFrame:
+    """The slot of every block, earliest deadline first within each cycle.
 
-    ``weights`` has source and a weight above 0. Returns a row per slot: source_key, turn
-    (which of the source's turns in the cycle), turns (all of them), slot,
-    release, due and cycle (its length).
+    ``sizes`` has source_key_ and whole_ (its number of whole blocks), ``weights``
+    has source and a weight above 0. Returns source_key_, block, release, due and
+    slot, for the blocks of each source up to the end of its last cycle.
     """
-    shares = weights.groupBy().agg(F.sum("weight").alias("all"))
-    quotas = (weights.join(shares, F.lit(True))
-              .select(_source_key("source").alias("key"),
-                      F.greatest(F.lit(1), F.round(F.col("weight") / F.col("all") * slots))
-                      .cast("long").alias("turns")))
-    sources = quotas.groupBy().agg(
-        F.sort_array(F.collect_list(F.struct("key", "turns"))).alias("sources"),
-        F.sum("turns").alias("cycle"))
-    # State: turns taken so far by each source, and the source of each slot so far.
-    return sources.where("cycle > 0").selectExpr("sources", "cycle", """
-        aggregate(sequence(0L, cycle - 1),
-          named_struct('taken', transform(sources, s -> 0L), 'order', cast(array() as array<int>)),
+    known = sizes.join(weights.select(_source_key("source").alias("source_key_"), "weight"),
+                       "source_key_")
+    # Block j lies in the cycle in which the source's exact share reaches j + 1/2.
+    sources = known.join(known.groupBy().agg(F.sum("weight").alias("all")), F.lit(True)).select(
+        "source_key_", "whole_", (F.col("weight") / F.col("all") * slots).alias("quota")
+    ).withColumn("end", F.col("whole_") + F.ceil("quota") + 1)
+    blocks = sources.withColumn("part", F.explode(F.expr(
+        f"sequence(0L, end div {BLOCKS_AT_ONCE})"))).withColumn("block", F.explode(F.expr(
+            f"sequence(part * {BLOCKS_AT_ONCE}, least(end, (part + 1) * {BLOCKS_AT_ONCE} - 1))")))
+    turns = (blocks.withColumn("cycle", F.expr("ceil((block + 0.5D) / quota) - 1"))
+             .where("cycle <= ceil((whole_ + 0.5D) / quota) - 1")
+             .groupBy("cycle", "source_key_")
+             .agg(F.min("block").alias("first"), F.count("*").alias("turns")))
+    cycles = stored(turns.groupBy("cycle").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("source_key_").alias("key"), "turns", "first")))
+        .alias("sources"), F.sum("turns").alias("size")), "mix-cycles")
+    # One row for each cycle, without its sources.
+    starts = cycles.select("cycle", F.coalesce(F.sum("size").over(
+        W.orderBy("cycle").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("start"))
+    # State: turns taken so far by each source, and the source and turn of each slot so far.
+    placed = cycles.join(starts, "cycle").repartition(SCHEDULE_TASKS, "cycle")
+    return placed.selectExpr("sources", "size", "start", """
+        aggregate(sequence(0L, size - 1),
+          named_struct('taken', transform(sources, s -> 0L),
+                       'order', cast(array() as array<struct<i: int, turn: bigint>>)),
           (state, slot) -> transform(array(array_min(
               filter(
                 transform(sources, (s, i) -> named_struct(
-                  'late', state.taken[i] * cycle div s.turns > slot or state.taken[i] = s.turns,
-                  'due', -((-(state.taken[i] + 1) * cycle) div s.turns
-                           - if((state.taken[i] + 1) * cycle % s.turns = 0, 0, 1)),
+                  'late', state.taken[i] * size div s.turns > slot or state.taken[i] = s.turns,
+                  'due', ((state.taken[i] + 1) * size + s.turns - 1) div s.turns,
                   'i', i)),
                 x -> not x.late))), next -> named_struct(
               'taken', transform(state.taken, (n, i) -> if(i = next.i, n + 1, n)),
-              'order', concat(state.order, array(next.i))))[0]
+              'order', concat(state.order, array(
+                named_struct('i', next.i, 'turn', state.taken[next.i])))))[0]
         ).order as order""").select(
-        "sources", "cycle", F.posexplode("order").alias("slot", "i")).select(
-        F.expr("sources[i].key").alias("source_key"), F.expr("sources[i].turns").alias("turns"),
-        F.col("slot").cast("long"), "cycle",
-        (F.row_number().over(W.partitionBy("i").orderBy("slot")) - 1).cast("long").alias("turn")
-    ).selectExpr("source_key", "turn", "turns", "slot", "turn * cycle div turns as release",
-                 "((turn + 1) * cycle + turns - 1) div turns as due", "cycle")
+        "sources", "size", "start", F.posexplode("order").alias("slot", "next")).selectExpr(
+        "sources[next.i] as source", "next.turn as turn", "size", "start", "slot").selectExpr(
+        "source.key as source_key_", "source.first + turn as block",
+        "start + turn * size div source.turns as release",
+        "start + ((turn + 1) * size + source.turns - 1) div source.turns as due",
+        "start + slot as slot")
 
 
 def schedule(docs: DataFrame, weights: DataFrame | None = None, source_col: str = "source",
@@ -93,12 +110,12 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, source_col: str
     empty table. Within a source, rows are dealt by a hash of ``order_col``.
     """
     weights = tempered_weights(docs, source_col) if weights is None else weights
-    cycle = stored(cycle_schedule(weights.where("weight > 0")), "mix-cycle")
     key = _source_key(source_col)
     hashed = F.xxhash64(order_col)
     sizes = stored(docs.groupBy(key.alias("source_key_")).agg(
-        F.count("*").alias("rows_"), F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets_")),
-        "mix-sizes")
+        F.floor(F.count("*") / block_rows).alias("whole_"),
+        F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets_")), "mix-sizes")
+    slots = stored(block_slots(sizes, weights.where("weight > 0")), "mix-slots")
     bucket = F.pmod(hashed, F.col("buckets_"))
     keyed = docs.withColumn("source_key_", key).join(sizes, "source_key_").withColumn(
         "bucket_", bucket)
@@ -113,24 +130,12 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, source_col: str
                 .withColumn("number_", F.col("number_") + F.col("start_"))
                 .withColumn("block", F.expr(f"number_ div {block_rows}"))
                 .withColumn("place", (F.col("number_") % block_rows).cast("int")))
-    turns = cycle.select(F.col("source_key").alias("source_key_"), "turn", "turns", "release",
-                         "due", "slot", "cycle")
-    per_source = turns.select("source_key_", "turns", "cycle").distinct()
     # The first slot whose source has no whole block left ends the balanced part.
-    last = (sizes.join(per_source, "source_key_")
-            .withColumn("left", F.expr(f"rows_ div {block_rows}"))
-            .withColumn("turn", F.expr("left % turns")).join(turns.drop("turns", "cycle"),
-                                                             ["source_key_", "turn"])
-            .groupBy().agg(F.min(F.expr("left div turns * cycle + slot")).alias("balanced_until_")))
-    rounds = F.expr("block div turns_") * F.col("cycle_")
-    placed = numbered.join(
-        F.broadcast(per_source.withColumnsRenamed({"turns": "turns_", "cycle": "cycle_"})),
-        "source_key_", "left").withColumn("turn_", F.expr("block % turns_"))
-    # A cycle has at most CYCLE_SLOTS slots and one for each source.
-    in_cycle = turns.select("source_key_", F.col("turn").alias("turn_"), "release", "due", "slot")
-    return (placed.join(F.broadcast(in_cycle), ["source_key_", "turn_"], "left")
+    last = (sizes.select("source_key_", F.col("whole_").alias("block"))
+            .join(slots, ["source_key_", "block"])
+            .groupBy().agg(F.min("slot").alias("balanced_until_")))
+    return (numbered.join(slots, ["source_key_", "block"], "left")
             .join(F.broadcast(last), F.lit(True), "left")
-            .withColumns({c: F.col(c) + rounds for c in ("release", "due", "slot")})
             .withColumn("balanced", F.coalesce(F.col("slot") < F.col("balanced_until_"),
                                                F.lit(False)))
             .select(*docs.columns, "block", "release", "due", "slot", "place", "balanced"))

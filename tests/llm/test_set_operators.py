@@ -75,6 +75,21 @@ def test_mix_stays_within_a_block_of_its_weights(spark, odd_docs):
     assert mixing.mixed(odd_docs.limit(0)).count() == 0
 
 
+def test_long_mix_follows_uneven_and_tiny_weights(spark):
+    shares = {"a": 0.33337, "b": 0.66653, "c": 0.0001}
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.expr(
+        "case when id < 10000 then 'a' when id < 29900 then 'b' else 'c' end").alias("source"))
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
+    rows = mixing.schedule(docs, weights, block_rows=1).collect()
+    assert len({r["slot"] for r in rows}) == len(rows) == 30_000
+    order = [r["source"] for r in sorted(rows, key=lambda r: r["slot"]) if r["balanced"]]
+    assert len(order) > 29_000
+    taken = dict.fromkeys(shares, 0)
+    for n, source in enumerate(order, 1):
+        taken[source] += 1
+        assert all(abs(taken[s] - share * n) < 2 for s, share in shares.items())
+
+
 def test_search_finds_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(900, 32))
