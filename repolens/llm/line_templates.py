@@ -1,16 +1,17 @@
 """Boilerplate lines, found as templates that recur across documents.
 
 A line's place in a tree of fixed depth is its number of words and its first
-words. Words that hold a digit are numbers, dates and ids, and count as one word.
-Within such a leaf, a word is constant at its position when enough documents
-have it there; other words are variable fields. A line's template is what stays constant. Lines of
-templates that recur across documents are dropped.
+words. Words that hold a digit are numbers, dates and ids; they are fields, and
+never count as fixed words. Of the other words of a line, the most frequent at
+their positions in the leaf are constant, MIN_CONSTANT of them at least, and
+those that are rarer than these are fields too, however often a value occurs.
+A line's template is what stays constant. Lines of templates that recur across
+documents are dropped; a long line needs fewer documents to recur.
 
 Only hashes of lines are counted at first; the words of a line are looked at
-when its leaf has lines from enough documents. Exact copies of a document
-count once, and a document that consists of recurring lines is a copy of
-others rather than a page with boilerplate, so it is left whole for
-near-duplicate removal.
+when its leaf has lines from enough documents. Near copies of a document count
+once, so what only they share stays in them. They are told by the smallest
+hashes of their shingles, which are kept for texts with shared lines only.
 """
 
 from __future__ import annotations
@@ -20,10 +21,16 @@ from pyspark.sql import functions as F
 
 from .tables import stored
 
-MIN_DOCS = 5  # with different texts, for a template to recur
+MIN_DOCS = 5  # that are not near copies, for a template to recur
+LONG_WORDS = 50  # a line with more words recurs from LONG_DOCS documents on
+LONG_DOCS = 2
 LEAD_WORDS = 3  # the tree's levels below the number of words
-MIN_CONSTANT = 0.8  # share of a template's words that are constant
-MAX_DROPPED = 0.8  # share of a text that may go; above it, the text is left whole
+MIN_CONSTANT = 0.8  # share of a line's words without digits that are constant
+MIN_FIXED = 1 / 3  # share of all its words that are constant
+SHINGLE_WORDS = 4
+SKETCH = 64  # smallest shingle hashes that are kept of a text
+NEAR_SHARE = 0.8  # of the hashes of two near copies that are the same, at least
+COMPARED = 64  # texts of a template that are compared with each other, about
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
@@ -46,33 +53,78 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), lead))
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """text_key and sketch, the smallest hashes of the text's shingles, for each text."""
+    low = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = texts.select("text_key", F.split(F.btrim(low, F.lit(BLANKS)), SPACE).alias("w"))
+    return words.selectExpr("text_key", f"""slice(array_sort(array_distinct(
+        transform(sequence(1, greatest(1, size(w) - {SHINGLE_WORDS - 1})),
+                  i -> xxhash64(slice(w, i, {SHINGLE_WORDS}))))), 1, {SKETCH}) as sketch""")
+
+
+def _documents(held: DataFrame, sketches: DataFrame) -> DataFrame:
+    """leaf, template, needed and documents: how many have it, near copies counted once.
+
+    Of a template in many texts, one text is taken for each of COMPARED ranges
+    of the smallest hash, which near copies mostly have in common.
+    """
+    bucket = F.when(F.col("texts") <= COMPARED, F.col("text_key")).otherwise(
+        F.pmod(F.xxhash64("least"), F.lit(COMPARED)))
+    least = sketches.select("text_key", F.col("sketch")[0].alias("least"))
+    some = (held.join(least, "text_key").groupBy("leaf", "template", "needed", bucket.alias("bucket"))
+            .agg(F.min("text_key").alias("text_key")).join(sketches, "text_key"))
+    near = f"""exists(g, x -> size(array_intersect(x, one)) >= {NEAR_SHARE} * size(
+        slice(array_sort(array_union(x, one)), 1, {SKETCH})))"""
+    # State: groups of sketches that are linked by near ones.
+    return some.groupBy("leaf", "template", "needed").agg(
+        F.collect_list("sketch").alias("sketches")).selectExpr(
+        "leaf", "template", "needed", f"""size(aggregate(
+            sketches, cast(array() as array<array<array<bigint>>>), (groups, one) -> concat(
+              filter(groups, g -> not {near}),
+              array(concat(array(one), flatten(filter(groups, g -> {near}))))))) as documents""")
+
+
 def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines of recurring templates: text_key and line_keys, an array, for
     each text that has any. ``texts`` has column text."""
     lines = _lines(texts)
-    leaves = stored(lines.groupBy("leaf", "text_key").agg(F.lit(1).alias("one"))
-                    .groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"),
-                    "line-leaves")
+    needed = F.when(F.size("words") > LONG_WORDS, min(LONG_DOCS, min_docs)).otherwise(min_docs)
+    leaves = stored(lines.groupBy("leaf", "text_key").agg(F.first(needed).alias("needed"))
+                    .groupBy("leaf", "needed").count().where("count >= needed")
+                    .select("leaf", "needed"), "line-leaves")
     seen = stored(lines.join(leaves, "leaf").dropDuplicates(["leaf", "line_key", "text_key"]),
                   "line-candidates")
     # Each distinct line once, weighted by its texts, so that a frequent line is one row.
-    distinct = stored(seen.groupBy("leaf", "line_key").agg(
+    distinct = stored(seen.groupBy("leaf", "line_key", "needed").agg(
         F.count("*").alias("texts"), F.first("words").alias("words")), "line-distinct")
-    words = distinct.select("leaf", "line_key", "texts", F.size("words").alias("n"),
-                            F.posexplode("words").alias("at", "word")).withColumn(
-        "word", F.xxhash64("at", F.regexp_replace("word", ".*[0-9].*", "<*>"))).drop("at")
-    constant = stored(words.groupBy("leaf", "word").agg(F.sum("texts").alias("texts"))
-                      .where(F.col("texts") >= min_docs).select("leaf", "word"), "line-constants")
+    words = distinct.select(
+        "leaf", "line_key", "needed", "texts", F.size("words").alias("n"),
+        F.size(F.filter("words", lambda w: ~w.rlike("[0-9]"))).alias("plain"),
+        F.posexplode("words").alias("at", "word")).where(~F.col("word").rlike("[0-9]")).withColumn(
+        "word", F.xxhash64("at", "word")).drop("at")
+    common = stored(words.groupBy("leaf", "word", "needed").agg(F.sum("texts").alias("seen"))
+                    .where("seen >= needed").select("leaf", "word", "seen"), "line-constants")
     templates = stored(
-        words.join(constant, ["leaf", "word"]).groupBy("leaf", "line_key")
-        .agg(F.bit_xor("word").alias("template"), (F.count("*") / F.max("n")).alias("share"))
-        .where(F.col("share") >= MIN_CONSTANT).drop("share"), "line-templates")
-    placed = seen.select("leaf", "line_key", "text_key").join(templates, ["leaf", "line_key"])
-    recurring = stored(
-        placed.groupBy("leaf", "template", "text_key").agg(F.lit(1).alias("one"))
-        .groupBy("leaf", "template").count().where(F.col("count") >= min_docs).drop("count"),
-        "line-recurring")
-    return (placed.join(recurring, ["leaf", "template"], "left_semi")
+        words.drop("texts").join(common, ["leaf", "word"]).groupBy("leaf", "line_key")
+        .agg(F.sort_array(F.collect_list(F.struct("seen", "word")), asc=False).alias("w"),
+             F.max("n").alias("n"), F.ceil(F.max("plain") * MIN_CONSTANT).cast("int").alias("least"))
+        .where(F.size("w") >= F.col("least"))
+        .withColumn("w", F.expr("filter(w, x -> x.seen >= w[least - 1].seen)"))
+        .where(F.size("w") >= F.col("n") * MIN_FIXED)
+        .selectExpr("leaf", "line_key", "aggregate(w, 0L, (a, x) -> a ^ x.word) as template"),
+        "line-templates")
+    placed = seen.select("leaf", "line_key", "text_key", "needed").join(
+        templates, ["leaf", "line_key"])
+    shared = (placed.groupBy("leaf", "template", "needed", "text_key").agg(F.lit(1).alias("one"))
+              .groupBy("leaf", "template", "needed").count().where("count >= needed")
+              .select("leaf", "template", F.col("count").alias("texts")))
+    held = stored(placed.join(shared, ["leaf", "template"]), "line-shared")
+    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text").join(
+        held.select("text_key").distinct(), "text_key", "left_semi")
+    sketches = stored(_sketches(keyed).dropDuplicates(["text_key"]), "line-sketches")
+    recurring = stored(_documents(held, sketches).where("documents >= needed")
+                       .select("leaf", "template"), "line-recurring")
+    return (held.join(recurring, ["leaf", "template"], "left_semi")
             .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys")))
 
 
@@ -82,8 +134,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text_col: st
 
     All rows and columns stay. Lines are compared without the white space
     around them; blank lines stay. Null and empty texts stay as they are, with 0
-    lines dropped, as do texts of which more than MAX_DROPPED would go. Repeated
-    rows are treated alike, and an empty table gives an empty table.
+    lines dropped; a text of recurring lines only becomes empty. Repeated rows
+    are treated alike, and an empty table gives an empty table.
     """
     cuts = stored(recurring_lines(docs.select(F.col(text_col).alias("text")), min_docs),
                   "line-cuts").select(F.col("text_key").alias("cut_key_"),
@@ -93,9 +145,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text_col: st
     # The table of cuts grows with the corpus, so both sides are shuffled at every size.
     joined = docs.join(cuts.hint("merge"), F.xxhash64(text_col) == F.col("cut_key_"), "left")
     rest = joined.withColumn("cut_rest_", F.when(F.col("cut_lines_").isNotNull(), rest))
-    shorter = F.array_join("cut_rest_", "\n")
-    cut = F.length(shorter) >= (1 - MAX_DROPPED) * F.length(text_col)
+    cut = F.col("cut_rest_").isNotNull()
     return rest.withColumn(
         dropped_col, F.when(cut, F.size(lines) - F.size("cut_rest_")).otherwise(F.lit(0))
-    ).withColumn(text_col, F.when(cut, shorter).otherwise(F.col(text_col))
+    ).withColumn(text_col, F.when(cut, F.array_join("cut_rest_", "\n")).otherwise(F.col(text_col))
                  ).drop("cut_key_", "cut_lines_", "cut_rest_")

@@ -79,6 +79,42 @@ def test_recurring_templates_go_and_copies_stay_whole(spark, odd_docs):
     assert {r["dropped_lines"] for r in odd.collect()} == {0}
 
 
+def dropped(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = line_templates.drop_recurring_lines(docs).collect()
+    return [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])]
+
+
+def test_common_values_of_a_field_stay_variable(spark):
+    rng = random.Random(11)
+    own = [made_up_text("en", rng, 12) for _ in range(900)]
+    names = [x + y for x in "abcdef" for y in "uvwxy"]
+    texts = [f"{own[i]}\nPosted by user {names[i % 30]} in the section {names[i // 30]}x on this site "
+             "today" for i in range(900)]
+    assert dropped(spark, texts) == own
+
+
+def test_recurring_lines_go_whatever_their_share(spark):
+    rng = random.Random(12)
+    passage = made_up_text("de", rng, 45)
+    own = [made_up_text("en", rng, 9) for _ in range(8)]
+    assert dropped(spark, [f"{passage}\n{x}" for x in own]) == own
+
+
+def test_long_lines_recur_from_two_documents_but_not_in_near_copies(spark):
+    rng = random.Random(13)
+    passage, copied = made_up_text("de", rng, 60), made_up_text("de", rng, 300)
+    own = [made_up_text("en", rng, 40) for _ in range(2)]
+    copies = [f"{copied}\nseen{i}" for i in range(4)]
+    assert dropped(spark, [f"{x}\n{passage}" for x in own] + copies) == own + copies
+
+
+def test_rows_of_numbers_stay(spark):
+    rng = random.Random(14)
+    texts = [f"{made_up_text('en', rng, 20)}\n{i} {i * 7} 45\nTotal {i} {i + 3} 9" for i in range(9)]
+    assert dropped(spark, texts) == texts
+
+
 def brute_measures(text):
     words = [w for w in re.split("[\x20\x09-\x0D]+", text or "") if w]
     grams = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
