@@ -53,8 +53,16 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, own: np.ndarray,
                      query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-    """Arrays of query id, vector id and cosine: the k nearest of the block for each query."""
+    """Arrays of query id, vector id and cosine: the k nearest of the block for each query.
+
+    Rows with the same id count as one vector, the nearest of them.
+    """
     size = vectors.shape[1]
+    distinct, firsts = len(np.unique(ids)), None
+    if distinct < len(ids):
+        order = np.argsort(ids, kind="stable")
+        ids, vectors, codes, own = ids[order], vectors[order], codes[order], own[order]
+        firsts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
     scale = (1 / (np.sqrt(size) * own)).astype(np.float32)[:, None]
     error = (WIDTH * np.sqrt(np.maximum(1 - own ** 2, 0) / own ** 2 / max(size - 1, 1))
@@ -67,13 +75,18 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, ow
         estimate = signs @ turned[:, some] * scale
         estimate[ids[:, None] == query_ids[None, some]] = -np.inf  # not its own neighbour
         lower = estimate - error
-        least = np.partition(lower, -k, axis=0)[-k] if len(ids) > k else np.full(
+        if firsts is not None:
+            lower = np.maximum.reduceat(lower, firsts, axis=0)
+        least = np.partition(lower, -k, axis=0)[-k] if distinct > k else np.full(
             lower.shape[1], -np.inf, np.float32)
         hopeful = (estimate + error >= least) & (estimate > -np.inf)
         for j in range(hopeful.shape[1]):
             at = np.flatnonzero(hopeful[:, j])
             cosine = (units[at] * query_units[lo + j]).sum(1)
-            best = np.lexsort((ids[at], -cosine))[:k]
+            best = np.lexsort((ids[at], -cosine))
+            if firsts is not None:
+                best = best[np.sort(np.unique(ids[at[best]], return_index=True)[1])]
+            best = best[:k]
             out.append((np.full(len(best), query_ids[lo + j]), ids[at[best]], cosine[best]))
     return [np.concatenate(x) for x in zip(*out)]
 

@@ -113,6 +113,20 @@ def test_search_finds_nearest_vectors(spark):
     assert one_bit_search.search(index.limit(0), index.limit(0)).count() == 0
 
 
+def test_search_counts_repeated_ids_once(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    near = (x[0] + 0.01).tolist()
+    table = spark.createDataFrame(rows + [(900, near)] * 8 + [(901, near), (901, (-x[0]).tolist())],
+                                  "vec_id long, v array<double>")
+    index = one_bit_search.build_index(table, "vec_id", "v").cache()
+    got = [r["vec_id"] for r in one_bit_search.search(index, index.where("id = 0"), 5)
+           .orderBy("rank").collect()]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert got == [900, 901, *np.argsort(-(unit[1:] @ unit[0]))[:3] + 1]
+
+
 def test_archives_round_trip_by_ranges(spark, scratch):
     rng = random.Random(8)
     pages = [(i, f"http://a.example/{i} é", "x" * rng.randrange(200) if i % 3 else "same")
