@@ -31,8 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order of the mix."""
-    return mixing.mixed(docs)
+    """Put the documents in the order of the mix, with their place in it.
+
+    Files are not read back in the order of their rows, so later stages keep mix_place.
+    """
+    return mixing.mixed(docs, place_col="mix_place")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``."""
+    """All stages over the documents of ``folder``, in the order of the mix."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("mix_place")

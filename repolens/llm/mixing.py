@@ -142,7 +142,15 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, source_col: str
 
 
 def mixed(docs: DataFrame, weights: DataFrame | None = None, source_col: str = "source",
-          order_col: str = "doc_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The rows and columns of ``docs`` in the order of the mix, as ``schedule`` deals them."""
+          order_col: str = "doc_id", block_rows: int = BLOCK_ROWS,
+          place_col: str | None = None) -> DataFrame:
+    """The rows and columns of ``docs`` in the order of the mix, as ``schedule`` deals them.
+
+    With ``place_col``, that column is added: a number that grows along the mix and is
+    null after it, to sort by once the rows have been stored.
+    """
     placed = schedule(docs, weights, source_col, order_col, block_rows)
-    return placed.orderBy(F.col("slot").asc_nulls_last(), "block", "place").select(*docs.columns)
+    place = [] if place_col is None else [
+        (F.col("slot") * block_rows + F.col("place")).alias(place_col)]
+    return placed.orderBy(F.col("slot").asc_nulls_last(), "block", "place").select(
+        *docs.columns, *place)
