@@ -241,15 +241,15 @@ def language_column(text: str, model: Model) -> Column:
     return F.arrow_udf(column, "lang string, score double, switches int")(text)
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.3, text_col: str = "text",
+def keep_identified(docs: DataFrame, min_score: float = 0.5, text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
     """The rows whose text is mostly in one language, with their own columns.
 
     Learns from the languages that the table gives. Texts without letters, and
-    texts of which no language holds ``min_score``, are left out.
+    texts of which no language holds more than ``min_score``, are left out.
     """
     model = train(docs, text_col, lang_col)
     found = F.col("found_language_")
     return (docs.withColumn("found_language_", language_column(text_col, model))
-            .where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
+            .where((found["lang"] != UNKNOWN) & (found["score"] > min_score))
             .drop("found_language_"))

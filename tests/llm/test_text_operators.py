@@ -58,6 +58,15 @@ def test_unusable_texts_are_rejected(spark, odd_docs):
     assert crf.keep_identified(odd_docs.limit(0)).count() == 0
 
 
+def test_even_mixes_of_languages_are_rejected(spark, monkeypatch):
+    monkeypatch.setitem(ENDINGS, "es", ["cion", "mente", "ado", "los"])
+    rng = random.Random(15)
+    rows = [(made_up_text(x, rng), x) for x in ["en", "de", "es"] * 30]
+    mix = " ".join(made_up_text(x, rng, 20) for x in ["en", "de", "es"])
+    docs = spark.createDataFrame([*rows, (mix, None)], "text string, lang string")
+    assert sorted(r["text"] for r in crf.keep_identified(docs).collect()) == sorted(x for x, _ in rows)
+
+
 def test_recurring_templates_go_and_copies_stay_whole(spark, odd_docs):
     rng = random.Random(5)
     own = [made_up_text("en", rng, 30) + f" end{i}a" for i in range(12)]
