@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, crf, line_templates, mixing, one_bit_search, quality_rules, simhash
-from . import token_shards, warc
+from . import bpe, crf, exact_dedup, line_templates, mixing, one_bit_search, quality_rules
+from . import simhash, token_alignment, token_shards, warc
 from .files import new_folder
 from .tables import stored
 
@@ -88,3 +88,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which row of it stays."""
+    return exact_dedup.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their ids are."""
+    pieces = token_alignment.default_pieces()
+    aligned = token_alignment.aligned_documents(_table(spark, folder, "documents"),
+                                                bpe.default_tokenizer(), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    found = token_alignment.with_link_counts(aligned, token_alignment.vocabulary_size(pieces))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        "groups_sha256")
