@@ -95,7 +95,11 @@ def committers_per_workspace(commits: DataFrame) -> DataFrame:
     Authors are made distinct per (workspace, author) first, so the list
     built per workspace is bounded by its number of distinct authors.
     """
-    pairs = author_workspaces(commits).select("workspace", "author").distinct()
+    return listed_committers(author_workspaces(commits).select("workspace", "author").distinct())
+
+
+def listed_committers(pairs: DataFrame) -> DataFrame:
+    """The report of committers per workspace from its distinct (workspace, author) pairs."""
     return (pairs.groupBy("workspace")
             .agg(F.count(F.lit(1)).alias("n_committers"),
                  F.array_join(F.array_sort(F.collect_list("author")), ", ").alias("committers"))
@@ -104,10 +108,19 @@ def committers_per_workspace(commits: DataFrame) -> DataFrame:
 
 def committers_per_workspace_per_month(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct authors per top-level directory and calendar month in ``tz``."""
-    x = author_workspaces(commits).select(
+    return counted_committers(committer_months(commits, tz))
+
+
+def committer_months(commits: DataFrame, tz: str) -> DataFrame:
+    """Who committed to which workspace in which month: one row per commit and workspace."""
+    return author_workspaces(commits).select(
         "workspace", "author",
         C.year_in("time", tz).alias("year"), C.month_in("time", tz).alias("month_no"))
-    return (x.groupBy("workspace", "year", "month_no")
+
+
+def counted_committers(months: DataFrame) -> DataFrame:
+    """The report of committers per workspace and month from ``committer_months``."""
+    return (months.groupBy("workspace", "year", "month_no")
             .agg(F.count_distinct("author").alias("committers"))
             .orderBy("workspace", "year", "month_no")
             .select("workspace", "year",
@@ -134,14 +147,22 @@ def times_author_modified_file(commits: DataFrame) -> DataFrame:
 def stories_touching_files(commits: DataFrame, workspace: str = "pacman",
                            names: Sequence[str] = DEFAULT_FILE_NAMES) -> DataFrame:
     """For matching files of one directory, the distinct story ids that changed them."""
+    return listed_stories(file_stories(commits, workspace, names).distinct())
+
+
+def file_stories(commits: DataFrame, workspace: str, names: Sequence[str]) -> DataFrame:
+    """File and story id of every keyed change to a matching file."""
     name_match = F.lit(False)
     for n in names:
         name_match = name_match | F.col("path").contains(n)
-    x = (changes(commits)
-         .where(F.col("project").isNotNull() & (C.workspace("path") == workspace) & name_match)
-         .select(F.col("path").alias("file"), C.story_id("project", "story").alias("story"))
-         .distinct())
-    return (x.groupBy("file")
+    return (changes(commits)
+            .where(F.col("project").isNotNull() & (C.workspace("path") == workspace) & name_match)
+            .select(F.col("path").alias("file"), C.story_id("project", "story").alias("story")))
+
+
+def listed_stories(pairs: DataFrame) -> DataFrame:
+    """The report of stories per file from its distinct (file, story) pairs."""
+    return (pairs.groupBy("file")
             .agg(F.array_join(F.array_sort(F.collect_list("story")), ", ").alias("stories"))
             .orderBy("file"))
 
@@ -182,9 +203,16 @@ def stories_paired(issues: DataFrame, project: str = "BLINK", status: str = "Fix
             .orderBy("user"))
 
 
-def _defects(issues: DataFrame, project: str, type_: str, status: str) -> DataFrame:
-    return issues.where((F.col("project") == project) & (F.col("type") == type_)
-                        & (F.col("status") == status))
+def defect_copies(issues: DataFrame, project: str, type_: str, status: str) -> DataFrame:
+    """The defects of one project with one status, and how often each was exported."""
+    return (issues.where((F.col("project") == project) & (F.col("type") == type_)
+                         & (F.col("status") == status))
+            .groupBy("project", "story").agg(F.count(F.lit(1)).alias("copies")))
+
+
+def commits_per_story(commits: DataFrame, project: str) -> DataFrame:
+    return (commits.where(F.col("project") == project)
+            .groupBy("story").agg(F.count(F.lit(1)).alias("n")))
 
 
 def checkins_per_story(commits: DataFrame, issues: DataFrame, project: str = "JPN",
@@ -195,10 +223,12 @@ def checkins_per_story(commits: DataFrame, issues: DataFrame, project: str = "JP
     copies; an unnamed one gives a zero row per copy. Both sides are reduced
     to one row per story before the join.
     """
-    defects = (_defects(issues, project, type, status)
-               .groupBy("project", "story").agg(F.count(F.lit(1)).alias("copies")))
-    named = (commits.where(F.col("project") == project)
-             .groupBy("story").agg(F.count(F.lit(1)).alias("n")))
+    return defect_checkins(commits_per_story(commits, project),
+                           defect_copies(issues, project, type, status))
+
+
+def defect_checkins(named: DataFrame, defects: DataFrame) -> DataFrame:
+    """The report of commits per defect from the counts of both sides."""
     joined = defects.join(named, "story", "left")
     rows = F.when(F.col("n").isNotNull(), F.lit(1)).otherwise(F.col("copies").cast("int"))
     return (joined
@@ -222,15 +252,27 @@ def most_modified_files_in_bug_fixes(commits: DataFrame, issues: DataFrame,
     reduced to a multiplicity per story and the file counts are weighted by
     it, instead of joining every copy against every commit.
     """
-    p = project.upper()
-    defects = (issues.where((F.upper("project") == p) & (F.col("type") == type))
-               .select("story")
-               .unionByName(commits.sparkSession.range(1)
-                            .select(F.lit(untracked_story).cast("int").alias("story")))
-               .groupBy("story").agg(F.count(F.lit(1)).alias("copies")))
-    per_story = (changes(commits).where(F.upper("project") == p)
-                 .groupBy("story", F.col("path").alias("file"))
-                 .agg(F.count(F.lit(1)).alias("n")))
+    return defect_files(story_files(commits, project), story_copies(issues, project, type),
+                        untracked_story)
+
+
+def story_files(commits: DataFrame, project: str) -> DataFrame:
+    """Changes per story and file in commits of one project, whatever its case."""
+    return (changes(commits).where(F.upper("project") == project.upper())
+            .groupBy("story", F.col("path").alias("file")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def story_copies(issues: DataFrame, project: str, type_: str) -> DataFrame:
+    """Stories of one project and type, and how often each was exported."""
+    return (issues.where((F.upper("project") == project.upper()) & (F.col("type") == type_))
+            .groupBy("story").agg(F.count(F.lit(1)).alias("copies")))
+
+
+def defect_files(per_story: DataFrame, copies: DataFrame, untracked_story: int) -> DataFrame:
+    """The report of files changed by bug fixes from the counts of both sides."""
+    untracked = per_story.sparkSession.range(1).select(
+        F.lit(untracked_story).cast("int").alias("story"), F.lit(1).cast("long").alias("copies"))
+    defects = copies.unionByName(untracked).groupBy("story").agg(F.sum("copies").alias("copies"))
     return (per_story.join(defects, "story", "inner")
             .groupBy("file").agg(F.sum(F.col("n") * F.col("copies")).alias("checkins"))
             .orderBy(F.desc("checkins"), "file"))
