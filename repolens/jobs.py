@@ -26,6 +26,7 @@ from .plans import reports as R
 from .sources import commit_log as CL
 from .sources import export_folder as X
 from .sources import issue_export as IE
+from .sources import raw_files as RF
 
 
 def commits_table(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -52,30 +53,84 @@ def _kept(df: DataFrame, folder: str, name: str, target: str | None) -> DataFram
     return stored_tables.write_version(df, location)
 
 
+def _ingested(parsed: DataFrame, folder: str, name: str, columns: Sequence[str],
+              quarantine: Sequence[str], target: str | None) -> tuple[DataFrame, DataFrame]:
+    """Parse once, write the valid rows and the quarantine, and return both read back."""
+    parsed = parsed.persist()
+    bad = _kept(parsed.where(F.col("reason").isNotNull()).select(*quarantine), folder,
+                f"{name}_quarantine", target and f"{target.rstrip('/')}_quarantine")
+    good = _kept(parsed.where(F.col("reason").isNull()).select(*columns), folder, name, target)
+    parsed.unpersist()
+    return good, bad
+
+
 def ingest_commit_log(spark: SparkSession, folder: str, strict: bool = False,
                       target: str | None = None) -> DataFrame:
-    """Write the commits table; return it read back. ``strict`` fails on invalid records."""
-    return _kept(commits_table(spark, folder, strict), folder, "commits", target)
+    """Write the commits table and, beside it, its quarantine; return the commits read back.
+
+    ``strict`` fails on invalid records instead. The quarantine of ``target`` is
+    the table ``<target>_quarantine``.
+    """
+    lines = X.read_log_lines(spark, folder)
+    if strict:
+        return _kept(commits_table(spark, folder, strict), folder, "commits", target)
+    return _ingested(CL.parsed_commit_records(lines, with_text=True), folder, "commits",
+                     CL.COMMIT_COLUMNS, CL.QUARANTINE_COLUMNS, target)[0]
 
 
 def ingest_issue_export(spark: SparkSession, folder: str, strict: bool = False,
                         target: str | None = None) -> DataFrame:
-    """Write the issues table; return it read back. ``strict`` fails on invalid items."""
-    return _kept(issues_table(spark, folder, strict), folder, "issues", target)
+    """Write the issues table and, beside it, its quarantine; return the issues read back.
+
+    ``strict`` fails on invalid items instead. The quarantine of ``target`` is
+    the table ``<target>_quarantine``.
+    """
+    if strict:
+        return _kept(issues_table(spark, folder, strict), folder, "issues", target)
+    items = IE.select_tracker_items(X.read_tracker_items(spark, folder))
+    return _ingested(IE.parse_items(items), folder, "issues", IE.ISSUE_COLUMNS,
+                     IE.QUARANTINE_COLUMNS, target)[0]
+
+
+def ingest_raw_export_folder(spark: SparkSession, folder: str,
+                             target: str | None = None) -> DataFrame:
+    """Load a folder of raw exports into stored commits and issues tables.
+
+    ``folder`` holds the files as git and the tracker wrote them; it may be any path
+    or URI. The tables ``commits`` and ``issues`` and their quarantines are written
+    under ``target``. Returns one row per read file, empty ones included: path, kind,
+    records (its commits or issues) and invalid (its records or items in quarantine).
+    """
+    sources = (
+        ("commits", RF.parsed_commit_files(spark, folder, with_text=True), "log_file",
+         CL.COMMIT_COLUMNS, CL.QUARANTINE_COLUMNS),
+        ("issues", RF.parsed_issue_files(spark, folder), "export_file", IE.ISSUE_COLUMNS,
+         IE.QUARANTINE_COLUMNS))
+    counts = []
+    for name, parsed, origin, columns, quarantine in sources:
+        place = target and f"{target.rstrip('/')}/{name}"
+        for rows, kind in zip(_ingested(parsed, folder, name, (*columns, origin), quarantine,
+                                        place), ("records", "invalid")):
+            counts.append(rows.select(F.col(origin).alias("path"), F.lit(kind).alias("kind")))
+    found = counts[0].union(counts[1]).union(counts[2]).union(counts[3]).groupBy("path").agg(
+        F.count_if(F.col("kind") == "records").alias("records"),
+        F.count_if(F.col("kind") == "invalid").alias("invalid"))
+    return (RF.export_files(spark, folder).join(found, "path", "left")
+            .fillna(0, ["records", "invalid"]))
 
 
 def commit_record_quarantine(spark: SparkSession, folder: str,
                              target: str | None = None) -> DataFrame:
     """Write the table of invalid commit records; return it read back."""
     return _kept(CL.commit_record_quarantine(X.read_log_lines(spark, folder)), folder,
-                 "commit_quarantine", target)
+                 "commits_quarantine", target)
 
 
 def issue_item_quarantine(spark: SparkSession, folder: str,
                           target: str | None = None) -> DataFrame:
     """Write the table of invalid issue items; return it read back."""
     return _kept(IE.issue_item_quarantine(X.read_tracker_items(spark, folder)), folder,
-                 "issue_quarantine", target)
+                 "issues_quarantine", target)
 
 
 def export_files_read(spark: SparkSession, folder: str,

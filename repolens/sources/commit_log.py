@@ -237,6 +237,7 @@ def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 COMMIT_COLUMNS = ("hash", "author", "time", "project", "story", "message", "files")
+QUARANTINE_COLUMNS = ("log_file", "first_line_no", "record_text", "reason")
 
 
 def _fail_on_invalid(parsed: DataFrame) -> DataFrame:

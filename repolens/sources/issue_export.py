@@ -33,6 +33,7 @@ TRAILING = r"""(contains(plain, '</item') AND btrim(regexp_replace(
 ISSUE_REASONS = ("malformed_xml", "missing_key", "bad_key", "story_out_of_range")
 
 ISSUE_COLUMNS = ("title", "project", "story", "type", "status", "devs")
+QUARANTINE_COLUMNS = ("export_file", "item_no", "reason")
 
 
 def select_tracker_items(items: DataFrame, suffix: str = ISSUE_SUFFIX) -> DataFrame:
