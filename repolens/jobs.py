@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import pseudonyms
 from . import publish as P
 from . import stored_tables
 from .functions import columns as C
@@ -21,6 +22,7 @@ from .plans import coupling as CP
 from .plans import issues as I
 from .plans import learning as ML
 from .plans import links as L
+from .plans import people as PE
 from .plans import renames as RN
 from .plans import reports as R
 from .sources import commit_log as CL
@@ -41,6 +43,15 @@ def commits_origin_table(spark: SparkSession, folder: str) -> DataFrame:
     return CL.commits_with_origin(X.read_log_lines(spark, folder))
 
 
+def _issues_origin_table(spark: SparkSession, folder: str) -> DataFrame:
+    return IE.issues_with_origin(X.read_tracker_items(spark, folder))
+
+
+def _deduplicated_table(spark: SparkSession, folder: str) -> DataFrame:
+    return A.commits_deduplicated(commits_origin_table(spark, folder),
+                                  X.read_landed_files(spark, folder))
+
+
 def latest_issues_table(spark: SparkSession, folder: str) -> DataFrame:
     return I.issues_latest(IE.issues_with_origin(X.read_tracker_items(spark, folder)),
                            X.read_landed_files(spark, folder))
@@ -507,3 +518,77 @@ def issue_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 def linking_rate_per_author_month(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     return L.linking_rate_per_author_month(commits_table(spark, folder),
                                            latest_issues_table(spark, folder), tz)
+
+
+def review_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return L.review_latency(_issues_origin_table(spark, folder),
+                            X.read_landed_files(spark, folder), commits_table(spark, folder))
+
+
+def commit_message_quality(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return PE.commit_message_quality(commits_table(spark, folder), tz)
+
+
+def defect_suspect_commits(spark: SparkSession, folder: str, type: str = "Defect") -> DataFrame:
+    return L.defect_suspect_commits(_issues_origin_table(spark, folder),
+                                    X.read_landed_files(spark, folder),
+                                    commits_table(spark, folder), type)
+
+
+def release_notes(spark: SparkSession, folder: str,
+                  marker: str = "Bump-version-to-") -> DataFrame:
+    return L.release_notes(_deduplicated_table(spark, folder),
+                           latest_issues_table(spark, folder), marker)
+
+
+def reworked_issues(spark: SparkSession, folder: str, status: str = "Fixed") -> DataFrame:
+    return L.reworked_issues(_issues_origin_table(spark, folder),
+                             X.read_landed_files(spark, folder),
+                             _deduplicated_table(spark, folder), status)
+
+
+# People.
+
+def truck_factor_per_workspace(spark: SparkSession, folder: str) -> DataFrame:
+    return PE.truck_factor_per_workspace(commits_table(spark, folder))
+
+
+def file_ownership_drift(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    return PE.file_ownership_drift(commits_table(spark, folder), tz)
+
+
+def effort_per_story(spark: SparkSession, folder: str, max_gap: int = 120,
+                     first_commit: int = 120) -> DataFrame:
+    """Working time per issue; both parameters in minutes."""
+    return PE.effort_per_story(_deduplicated_table(spark, folder), max_gap, first_commit)
+
+
+def author_identities(spark: SparkSession, folder: str,
+                      shared_emails: Sequence[str] = PE.SHARED_EMAILS) -> DataFrame:
+    """The person behind every author, by the contributor lists beside the export tables."""
+    return PE.author_identities(commits_table(spark, folder),
+                                spark.read.parquet(X.table_path(folder, "contributors")),
+                                shared_emails)
+
+
+# Tables for later use and for others.
+
+def issue_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every state of every issue with its period; return the table read back."""
+    rows = I.issue_history(_issues_origin_table(spark, folder), X.read_landed_files(spark, folder))
+    return _kept(rows, folder, "issue_history", target)
+
+
+def pseudonymised_export(spark: SparkSession, folder: str, secret: str | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Write commits and issues that name nobody; return the commits read back.
+
+    ``target`` gets the tables ``commits`` and ``issues``. Without a ``secret``, one is
+    made and kept in the shared folder, so that ids stay the same from run to run.
+    """
+    secret = secret if secret is not None else pseudonyms.kept_secret(spark)
+    issues = pseudonyms.pseudonymised_issues(issues_table(spark, folder), secret)
+    commits = pseudonyms.pseudonymised_commits(commits_table(spark, folder), secret)
+    _kept(issues, folder, "pseudonymised_issues", target and f"{target.rstrip('/')}/issues")
+    return _kept(commits, folder, "pseudonymised_commits",
+                 target and f"{target.rstrip('/')}/commits")

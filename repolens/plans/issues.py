@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import graph
@@ -36,6 +36,30 @@ def issues_latest(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame
                     "k.export_file"))
 
 
+STATE = ("title", "type", "status", "devs")
+
+
+def issue_history(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every state that an issue had across exports, with the time it was valid.
+
+    Copies are dated by the landing of their export; of those with one date the last
+    counts. Equal states in a row are one version. The history follows from the set
+    of exports alone, in whatever order or how often they are loaded.
+    """
+    state = F.struct(*STATE)
+    dated = (with_landing(issues_with_origin, landed)
+             .groupBy(*ISSUE_KEY, "landed_at")
+             .agg(F.max_by(state, F.struct("export_file", "item_no")).alias("state")))
+    in_time = Window.partitionBy(*ISSUE_KEY).orderBy(F.asc_nulls_first("landed_at"))
+    before = F.lag("state").over(in_time)
+    opened = (dated.withColumn("same", F.coalesce(before.eqNullSafe(F.col("state")), F.lit(False)))
+              .where("not same"))
+    return opened.select(*ISSUE_KEY, F.row_number().over(in_time).alias("version"),
+                         *[F.col(f"state.{c}").alias(c) for c in STATE],
+                         F.col("landed_at").alias("valid_from"),
+                         F.lead("landed_at").over(in_time).alias("valid_to"))
+
+
 def issue_status_changes(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
     """Issues whose resolution or developers differ between exports: first and last values."""
     version = F.struct("status", "devs")

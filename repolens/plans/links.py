@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..operators.asof import last_before
 from .issues import landing_order, with_landing
 from .reports import changes
 
 KEY = ("project", "story")
+SUSPECT_RANGE = 90 * 86400  # seconds of a file's or repository's history sorted together
+FIRST_CLOCK = 946684800  # 2000-01-01 UTC
 
 
 def _commit_keys(commits: DataFrame) -> DataFrame:
@@ -110,6 +113,14 @@ def created_time(created: str = "created"):
                               F.lit(CREATED_FORMAT))
 
 
+def _latest_created(issues_with_origin: DataFrame, landed: DataFrame) -> DataFrame:
+    """Key, type, status and creation time of every current issue, from its winning copy."""
+    keep = F.struct("type", "status", "created")
+    return (with_landing(issues_with_origin, landed)
+            .groupBy(*KEY).agg(F.max_by(keep, landing_order()).alias("k"))
+            .select(*KEY, "k.type", "k.status", created_time("k.created").alias("created")))
+
+
 def issue_lead_time(issues_with_origin: DataFrame, landed: DataFrame,
                     commits: DataFrame) -> DataFrame:
     """Per current issue named by commits: hours from its creation to the first
@@ -118,10 +129,7 @@ def issue_lead_time(issues_with_origin: DataFrame, landed: DataFrame,
     The issue's current copy is chosen as in the latest-state table; commits
     are reduced to one row per key before the join.
     """
-    keep = F.struct("type", "status", "created")
-    latest = (with_landing(issues_with_origin, landed)
-              .groupBy(*KEY).agg(F.max_by(keep, landing_order()).alias("k"))
-              .select(*KEY, "k.type", "k.status", created_time("k.created").alias("created")))
+    latest = _latest_created(issues_with_origin, landed)
     named = (commits.where(F.col("project").isNotNull())
              .groupBy(*KEY)
              .agg(F.count(F.lit(1)).alias("commits"),
@@ -137,6 +145,87 @@ def issue_lead_time(issues_with_origin: DataFrame, landed: DataFrame,
                     hours("last_commit").alias("hours_to_last_commit")))
 
 
+def review_latency(issues_with_origin: DataFrame, landed: DataFrame,
+                   commits: DataFrame) -> DataFrame:
+    """Per current issue named by commits: seconds from its creation to the first and last."""
+    times = issue_lead_time(issues_with_origin, landed, commits)
+    return times.select(
+        *KEY, "created", "first_commit", "last_commit",
+        *[(F.unix_seconds(f"{end}_commit") - F.unix_seconds("created")).alias(f"seconds_to_{end}")
+          for end in ("first", "last")])
+
+
+def defect_suspect_commits(issues_with_origin: DataFrame, landed: DataFrame, commits: DataFrame,
+                           type: str = "Defect") -> DataFrame:
+    """Per defect and file changed to fix it: the last commit to the file before the report.
+
+    A file's changes are reduced to one per second, the one with the smallest hash.
+    """
+    defects = (_latest_created(issues_with_origin, landed).where(F.col("type") == type)
+               .select(*KEY, "created"))
+    touched = changes(commits)
+    fixes = (touched.where(F.col("project").isNotNull()).select(*KEY, "path").distinct()
+             .join(defects, list(KEY))
+             .select(C.story_id("project", "story").alias("story_id"), "path", "created",
+                     F.unix_seconds("created").alias("at")))
+    events = (touched.groupBy("path", F.unix_seconds("time").alias("at"))
+              .agg(F.min("hash").alias("hash")))
+    dated = last_before(fixes.where("at is not null"), events, ["path"], SUSPECT_RANGE)
+    undated = fixes.where("at is null")
+    return (dated.unionByName(undated, allowMissingColumns=True)
+            .select("story_id", F.col("path").alias("file"), "created",
+                    F.col("found.hash").alias("suspect_hash"),
+                    F.timestamp_seconds("found.at").alias("suspect_time")))
+
+
+def release_notes(deduplicated: DataFrame, latest: DataFrame,
+                  marker: str = "Bump-version-to-") -> DataFrame:
+    """Per release: the issues whose commits it shipped, and since when they had waited.
+
+    A release is a commit whose message starts with ``marker``. A commit ships in the
+    first release of its repository at or after it; looked at backwards in time, that
+    is the last release before the commit.
+    """
+    commits = deduplicated.select(
+        F.regexp_extract("log_file", r"^_*([^-.]*)", 1).alias("repository"), "hash", "time",
+        "message", *KEY, (-F.unix_seconds("time")).alias("at"))
+    releases = (commits.where(F.startswith("message", F.lit(marker))).groupBy("repository", "at")
+                .agg(F.min_by(F.struct("hash", "message"), "hash").alias("release")))
+    waiting = (commits.where(F.col("project").isNotNull())
+               .groupBy("repository", "at", *KEY)
+               .agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("time")))
+    shipped = last_before(waiting, releases, ["repository"], SUSPECT_RANGE, inclusive=True)
+    release = F.col("found.release")
+    return (shipped.groupBy("repository", release["hash"].alias("release_hash"),
+                            F.substr(release["message"], F.lit(len(marker) + 1)).alias("version"),
+                            F.timestamp_seconds(-F.col("found.at")).alias("released_at"), *KEY)
+            .agg(F.sum("n").alias("commits"), F.min("time").alias("first_commit"))
+            .join(latest.select(*KEY, "type", "status"), list(KEY), "left")
+            .select("repository", "release_hash", "version", "released_at",
+                    C.story_id("project", "story").alias("story_id"), "type", "status",
+                    "commits", "first_commit"))
+
+
+def reworked_issues(issues_with_origin: DataFrame, landed: DataFrame, deduplicated: DataFrame,
+                    status: str = "Fixed") -> DataFrame:
+    """Issues that an export showed as fixed, with their commits up to then and after it.
+
+    Commits dated before 2000 or after the landing of their log are bad clocks and left out.
+    """
+    fixed = (issues_with_origin.where(F.col("status") == status)
+             .join(landed.select(F.col("path").alias("export_file"), "landed_at"), "export_file")
+             .groupBy(*KEY).agg(F.min("landed_at").alias("fixed_at")))
+    commits = (deduplicated.where(F.col("project").isNotNull())
+               .join(landed.select(F.col("path").alias("log_file"), "landed_at"), "log_file", "left")
+               .where((F.col("time") >= F.timestamp_seconds(F.lit(FIRST_CLOCK)))
+                      & ~F.coalesce(F.col("time") > F.col("landed_at"), F.lit(False))))
+    return (commits.select(*KEY, "time").join(fixed, list(KEY))
+            .groupBy(*KEY, "fixed_at")
+            .agg(F.count_if(F.col("time") <= F.col("fixed_at")).alias("commits_before"),
+                 F.count_if(F.col("time") > F.col("fixed_at")).alias("commits_after"),
+                 F.max("time").alias("last_commit")))
+
+
 def linking_rate_per_author_month(commits: DataFrame, latest: DataFrame,
                                   tz: str = "UTC") -> DataFrame:
     """Per author and month: commits, those naming a key, those naming a known

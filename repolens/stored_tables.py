@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from .session import state_path
 
-VERSION = "version"
+VERSION = "table_version"  # no table has a column of this name
 
 
 def default_location(spark: SparkSession, folder: str, name: str) -> str:
