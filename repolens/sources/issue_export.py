@@ -46,7 +46,9 @@ def parse_items(items: DataFrame, developer_field: str = DEVELOPER_FIELD) -> Dat
     options = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in XML_OPTIONS.items())
     staged = items.selectExpr("*", f"{PLAIN_ITEM} AS plain").selectExpr(
         "export_file", "item_no",
-        f"from_xml(item_xml, {sql_literal(ITEM_XML_DDL)}, map({options})) AS x",
+        # Generated from an array of one, an item is parsed once: Spark would copy the call
+        # into every filter and column that uses it.
+        f"explode(array(from_xml(item_xml, {sql_literal(ITEM_XML_DDL)}, map({options})))) AS x",
         # The reader stops after the first root element; more text makes the item malformed.
         f"{TRAILING} AS trailing")
     return issue_fields(staged, developer_field)
