@@ -563,6 +563,10 @@ def effort_per_story(spark: SparkSession, folder: str, max_gap: int = 120,
     return PE.effort_per_story(_deduplicated_table(spark, folder), max_gap, first_commit)
 
 
+def contended_files(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    return PE.contended_files(_deduplicated_table(spark, folder), hours)
+
+
 def author_identities(spark: SparkSession, folder: str,
                       shared_emails: Sequence[str] = PE.SHARED_EMAILS) -> DataFrame:
     """The person behind every author, by the contributor lists beside the export tables."""

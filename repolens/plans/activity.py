@@ -132,25 +132,28 @@ def commits_per_weekday_hour(commits: DataFrame, tz: str = "UTC") -> DataFrame:
             .groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("commits")))
 
 
-# Rename notations in numstat paths: 'prefix{old => new}suffix' and 'old => new'.
-# The prefix is empty or ends in '/', and the suffix is empty or starts with it.
-BRACE_RENAME = r"^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)\z"
+# Rename notations in numstat paths: 'prefix{old => new}suffix' and 'old => new'. Git
+# puts the braces between slashes, so braces that stand there are looked for first.
+BRACE_RENAMES = (r"^(?s)((?:.*/)?)\{(.*?) => (.*?)\}((?:/.*)?)\z",
+                 r"^(?s)(.*)\{(.*?) => (.*?)\}(.*)\z")
 ARROW = " => "
 
 
+def _renamed(path: Column, side: int, plain: Column) -> Column:
+    """One side of a rename: group 2 or 3 of the brace notation, else ``plain``."""
+    found = plain
+    for pattern in reversed(BRACE_RENAMES):
+        whole = F.concat(*[F.regexp_extract(path, pattern, g) for g in (1, side, 4)])
+        found = F.when(path.rlike(pattern), F.replace(whole, F.lit("//"), F.lit("/"))).otherwise(found)
+    return found
+
+
 def rename_old_path(path: Column) -> Column:
-    brace = F.regexp_replace(F.concat(F.regexp_extract(path, BRACE_RENAME, 1),
-                                      F.regexp_extract(path, BRACE_RENAME, 2),
-                                      F.regexp_extract(path, BRACE_RENAME, 4)), "//", "/")
-    return F.when(path.rlike(BRACE_RENAME), brace).otherwise(F.substring_index(path, ARROW, 1))
+    return _renamed(path, 2, F.substring_index(path, ARROW, 1))
 
 
 def rename_new_path(path: Column) -> Column:
-    brace = F.regexp_replace(F.concat(F.regexp_extract(path, BRACE_RENAME, 1),
-                                      F.regexp_extract(path, BRACE_RENAME, 3),
-                                      F.regexp_extract(path, BRACE_RENAME, 4)), "//", "/")
-    rest = F.substr(path, F.instr(path, ARROW) + len(ARROW))
-    return F.when(path.rlike(BRACE_RENAME), brace).otherwise(rest)
+    return _renamed(path, 3, F.substr(path, F.instr(path, ARROW) + len(ARROW)))
 
 
 def file_renames(commits: DataFrame) -> DataFrame:

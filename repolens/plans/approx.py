@@ -36,11 +36,15 @@ def approx_committers_per_workspace_per_month(commits: DataFrame, tz: str = "UTC
 def approx_distinct_authors(commits: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Exact commits and estimated distinct authors per project, plus all projects ('*')."""
     x = commits.select(F.coalesce("project", F.lit(NO_PROJECT)).alias("project"), "author")
-    return (x.rollup("project")
-            .agg(F.count(F.lit(1)).alias("commits"),
-                 F.approx_count_distinct("author", rsd).alias("authors"))
-            .select(F.coalesce("project", F.lit(ALL_PROJECTS)).alias("project"),
-                    "commits", "authors"))
+    counts = (x.rollup("project")
+              .agg(F.count(F.lit(1)).alias("commits"),
+                   F.approx_count_distinct("author", rsd).alias("authors"))
+              .select(F.coalesce("project", F.lit(ALL_PROJECTS)).alias("project"),
+                      "commits", "authors"))
+    # A table without commits has no groups, but still a total.
+    none = commits.sparkSession.range(1).select(F.lit(ALL_PROJECTS), F.lit(0), F.lit(0))
+    return counts.union(none).groupBy("project").agg(F.sum("commits").alias("commits"),
+                                                     F.sum("authors").alias("authors"))
 
 
 def approx_top_changed_files(commits: DataFrame, phi: float = 0.001,

@@ -105,8 +105,11 @@ def developer_pairs(latest: DataFrame) -> DataFrame:
 
 def issue_types_and_status_all_projects(issues: DataFrame) -> DataFrame:
     """Issue counts by project, type and resolution, with subtotals and a total."""
-    return (issues.rollup("project", "type", "status")
-            .agg(F.count(F.lit(1)).alias("total")))
+    keys = ["project", "type", "status"]
+    counts = issues.rollup(*keys).agg(F.count(F.lit(1)).alias("total"))
+    # A table without issues has no groups, but still a total.
+    none = issues.sparkSession.range(1).select(*[F.lit(None).cast("string")] * 3, F.lit(0))
+    return counts.union(none).groupBy(*keys).agg(F.sum("total").alias("total"))
 
 
 def developer_pairing_teams(issues: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ broadcast the issue side when its measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -178,6 +178,11 @@ def defect_suspect_commits(issues_with_origin: DataFrame, landed: DataFrame, com
                     F.timestamp_seconds("found.at").alias("suspect_time")))
 
 
+def repository(log_file: str) -> Column:
+    """The repository of a commit log: its name up to the first '-' or '.', without leading '_'."""
+    return F.regexp_extract(log_file, r"^_*([^-.]*)", 1)
+
+
 def release_notes(deduplicated: DataFrame, latest: DataFrame,
                   marker: str = "Bump-version-to-") -> DataFrame:
     """Per release: the issues whose commits it shipped, and since when they had waited.
@@ -187,7 +192,7 @@ def release_notes(deduplicated: DataFrame, latest: DataFrame,
     is the last release before the commit.
     """
     commits = deduplicated.select(
-        F.regexp_extract("log_file", r"^_*([^-.]*)", 1).alias("repository"), "hash", "time",
+        repository("log_file").alias("repository"), "hash", "time",
         "message", *KEY, (-F.unix_seconds("time")).alias("at"))
     releases = (commits.where(F.startswith("message", F.lit(marker))).groupBy("repository", "at")
                 .agg(F.min_by(F.struct("hash", "message"), "hash").alias("release")))
