@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from .sources import issue_export as IE
 YEARS = tuple(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in range(2012, 2019))
 DAWN = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)
 CHANGED = ("added", "removed")
+AT_ONCE = 6  # reports whose jobs are submitted together: most of them are short
 
 
 def _utc(date: dt.datetime) -> dt.datetime:
@@ -82,14 +84,16 @@ def backfill_reports(spark: SparkSession, folder: str, dates: Iterable[dt.dateti
     names = list(reports) if reports is not None else list(S.SUMMARIES)
     days = sorted({_utc(d) for d in dates})
     root = output_root or f"{P.default_root(spark, fmt)}-as-of"
-    out: list[tuple] = []
     states = _States(spark, folder, days) if days else None
-    for name in names if states else []:
+
+    def published(name: str) -> list[tuple]:
         own = dict((parameters or {}).get(name, {}))
-        for day, report in zip(days, states.reports(name, own)):
-            rows = P.publish(report, as_of_root(root, day), name, fmt,
-                             source=P.made_from(folder, own))
-            out.append((day, name, rows))
+        return [(day, name, P.publish(report, as_of_root(root, day), name, fmt,
+                                      source=P.made_from(folder, own)))
+                for day, report in zip(days, states.reports(name, own))]
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        out = [row for rows in pool.map(published, names if states else []) for row in rows]
     return spark.createDataFrame(out, "as_of timestamp, report string, rows long")
 
 
@@ -110,8 +114,8 @@ def report_changes(spark: SparkSession, folder: str, cutoff: dt.datetime = DAWN,
     names = list(reports) if reports is not None else list(S.SUMMARIES)
     root = output_root or f"{P.default_root(spark, fmt)}-changes"
     states = _States(spark, folder, [_utc(cutoff), None])
-    counts = []
-    for name in names:
+
+    def compared(name: str) -> tuple:
         own = dict((parameters or {}).get(name, {}))
         old, new = states.reports(name, own)
         columns = new.columns
@@ -129,6 +133,9 @@ def report_changes(spark: SparkSession, folder: str, cutoff: dt.datetime = DAWN,
                   source=P.made_from(folder, own))
         total = [F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in (
             F.col("old_n"), F.col("new_n"), F.greatest(more, F.lit(0)), F.greatest(-more, F.lit(0)))]
-        counts.append((name, *both.agg(*total).first()))
+        return name, *both.agg(*total).first()
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        counts = list(pool.map(compared, names))
     return spark.createDataFrame(
         counts, "report string, old_rows long, new_rows long, added long, removed long")
