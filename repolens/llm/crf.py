@@ -48,7 +48,7 @@ class Model:
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """The text, the line and the number of every word, and the distinct words.
 
-    Words are runs of letters and marks in lower case.
+    Words are runs of letters and marks in lower case, with a letter at least.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\n]+", " ")
     parts = pc.split_pattern(pc.replace_substring(plain, "\n", " \n "), " ")
@@ -57,7 +57,8 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Ar
     coded = parts.flatten().dictionary_encode()
     which, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
     ends, blank = pc.index(words, "\n").as_py(), pc.index(words, "").as_py()
-    real = (which != ends) & (which != blank)
+    letters = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+    real = (which != ends) & (which != blank) & letters[which]
     line = np.cumsum((which == ends) | (np.diff(owner, prepend=-1) > 0))
     used, which = np.unique(which[real], return_inverse=True)
     return owner[real], line[real], which, words.take(pa.array(used))
@@ -175,16 +176,21 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> Model:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit a model to a bounded sample of labelled documents.
 
-    Up to TRAIN_DOCS documents of each language take part, chosen by a hash of
-    their text, so the sample does not depend on the order or layout of rows.
-    Rows without a text or language, and texts over TRAIN_DOC_CHARS, do not.
+    Up to TRAIN_DOCS different texts of each language take part, chosen by a hash
+    of the text, so the sample does not depend on the order or layout of rows, and
+    TRAIN_WORDS words of them at most. Rows without a text or language, and texts
+    over TRAIN_DOC_CHARS, do not.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
         & (F.length("text") <= TRAIN_DOC_CHARS))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    near = known.join(sizes, "lang").where(chance * F.col("n") <= 2 * TRAIN_DOCS).select(
+    # One row per language, far less than the texts of each that are fitted on the driver:
+    # broadcast, it leaves few texts to be shuffled by language.
+    few = (known.join(F.broadcast(sizes), "lang").where(chance * F.col("n") <= 2 * TRAIN_DOCS)
+           .select("text", "lang").distinct())
+    near = few.select(
         "text", "lang", F.row_number().over(
             Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")).alias("k"))
     rows = near.where(F.col("k") <= TRAIN_DOCS).orderBy("lang", "k").collect()

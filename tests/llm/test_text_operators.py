@@ -29,9 +29,10 @@ def test_languages_of_held_out_and_switched_texts():
     held_out = [made_up_text(x, rng, 20) for x in langs]
     best, score, switches = crf.label(pa.array(held_out), model)
     assert ([model.languages[i] for i in best] == np.array(langs)).mean() > 0.98
-    switched = [made_up_text("en", rng, 30) + " " + made_up_text("de", rng, 20), None, "12 %", ""]
+    switched = [made_up_text("en", rng, 30) + " " + made_up_text("de", rng, 20), None, "12 %", "",
+                "\u0301 \u0308"]
     best, score, switches = crf.label(pa.array(switched), model)
-    assert best.tolist() == [1, -1, -1, -1] and 0.5 < score[0] < 0.75 and 1 <= switches[0] <= 5
+    assert best.tolist() == [1, -1, -1, -1, -1] and 0.5 < score[0] < 0.75 and 1 <= switches[0] <= 5
 
 
 def test_forward_backward_equals_enumeration():
@@ -51,6 +52,15 @@ def test_forward_backward_equals_enumeration():
         assert np.allclose(got[start:start + n], want / want.sum(1, keepdims=True))
 
 
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    rng = random.Random(8)
+    seen = []
+    monkeypatch.setattr(crf, "fit", lambda texts, langs: seen.extend(texts))
+    rows = [(made_up_text("en", rng), "en") for _ in range(40)] + [("one copied text", "en")] * 500
+    crf.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(seen) == len(set(seen)) > 20
+
+
 def test_unusable_texts_are_rejected(spark, odd_docs):
     kept = crf.keep_identified(odd_docs)
     assert kept.columns == odd_docs.columns
