@@ -8,10 +8,14 @@ those that are rarer than these are fields too, however often a value occurs.
 A line's template is what stays constant. Lines of templates that recur across
 documents are dropped; a long line needs fewer documents to recur.
 
-Only hashes of lines are counted at first; the words of a line are looked at
-when its leaf has lines from enough documents. Near copies of a document count
-once, so what only they share stays in them. They are told by the smallest
-hashes of their shingles, which are kept for texts with shared lines only.
+Near copies of a document count once, so what only they share stays in them:
+each text counts for one divided by the number of texts that have nearly all of
+its shingles, which adds up to one for a group of copies of any size.
+
+Only hashes of lines are counted at first. The words of a line are looked at
+when its leaf has lines from enough documents, and the shingles of a text when
+it has a shared line. A bitmap of fixed size, which every task gets, holds back
+most other rows before they are shuffled; the joins after it are exact.
 """
 
 from __future__ import annotations
@@ -29,78 +33,99 @@ MIN_CONSTANT = 0.8  # share of a line's words without digits that are constant
 MIN_FIXED = 1 / 3  # share of all its words that are constant
 SHINGLE_WORDS = 4
 SKETCH = 64  # smallest shingle hashes that are kept of a text
-NEAR_SHARE = 0.8  # of the hashes of two near copies that are the same, at least
-COMPARED = 64  # texts of a template that are compared with each other, about
+NEAR_SHARE = 0.85  # of a text's shingles that its near copies have too, at least
+BITMAP_BITS = 1 << 26  # 8 MB
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
+FIELD = "0"  # stands for every word with a digit
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
 
 
+def _words(line: Column) -> Column:
+    spaced = F.regexp_replace(line, SPACE, " ")
+    return F.split(F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD), " ")
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    """Every line with a word: the text's and the line's hash, its words and its leaf."""
+    """Every line with a word: the text's and the line's hash, the line and its leaf."""
     lines = (texts.select(F.xxhash64("text").alias("text_key"),
                           F.explode(F.split("text", "\n")).alias("line"))
              .select("text_key", F.btrim("line", F.lit(BLANKS)).alias("line"))
              .where("line <> ''")
-             .select("text_key", F.xxhash64("line").alias("line_key"),
-                     F.split("line", SPACE).alias("words")))
-    lead = F.regexp_replace(F.concat_ws(" ", F.slice("words", 1, LEAD_WORDS)),
-                            "[^ ]*[0-9][^ ]*", "<*>")
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), lead))
+             .select("text_key", "line", F.xxhash64("line").alias("line_key"),
+                     F.size(F.split("line", SPACE)).alias("n"),
+                     _words(F.regexp_extract("line", rf"^(?:\S+\s*){{1,{LEAD_WORDS}}}", 0))
+                     .alias("lead")))
+    return lines.withColumn("leaf", F.xxhash64("n", F.slice("lead", 1, LEAD_WORDS))).drop("lead")
+
+
+def _likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``.
+
+    The bitmap has the same size for every input; the fuller it is, the more rows pass.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS)) + 1
+    bits = (keys.select(F.bitmap_bucket_number(bit).alias("part_"),
+                        F.bitmap_bit_position(bit).alias("bit_"))
+            .repartition("part_").groupBy("part_")
+            .agg(F.bitmap_construct_agg("bit_").alias("bits_")))
+    placed = rows.withColumns({"part_": F.bitmap_bucket_number(bit),
+                               "bit_": F.bitmap_bit_position(bit)})
+    return placed.join(F.broadcast(bits), "part_").where("""
+        shiftright(cast(conv(hex(substring(bits_, cast(bit_ div 8 + 1 as int), 1)), 16, 10) as int),
+                   cast(bit_ % 8 as int)) % 2 = 1""").select(*rows.columns)
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
     """text_key and sketch, the smallest hashes of the text's shingles, for each text."""
     low = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = texts.select("text_key", F.split(F.btrim(low, F.lit(BLANKS)), SPACE).alias("w"))
-    return words.selectExpr("text_key", f"""slice(array_sort(array_distinct(
+    return words.selectExpr("text_key", f"""slice(sort_array(array_distinct(
         transform(sequence(1, greatest(1, size(w) - {SHINGLE_WORDS - 1})),
                   i -> xxhash64(slice(w, i, {SHINGLE_WORDS}))))), 1, {SKETCH}) as sketch""")
 
 
-def _documents(held: DataFrame, sketches: DataFrame) -> DataFrame:
-    """leaf, template, needed and documents: how many have it, near copies counted once.
+def _copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """text_key and copies, for the texts of ``keys`` that have near copies among them.
 
-    Of a template in many texts, one text is taken for each of COMPARED ranges
-    of the smallest hash, which near copies mostly have in common.
+    copies is how many texts, itself included, have nearly all of a text's shingles.
     """
-    bucket = F.when(F.col("texts") <= COMPARED, F.col("text_key")).otherwise(
-        F.pmod(F.xxhash64("least"), F.lit(COMPARED)))
-    least = sketches.select("text_key", F.col("sketch")[0].alias("least"))
-    some = (held.join(least, "text_key").groupBy("leaf", "template", "needed", bucket.alias("bucket"))
-            .agg(F.min("text_key").alias("text_key")).join(sketches, "text_key"))
-    near = f"""exists(g, x -> size(array_intersect(x, one)) >= {NEAR_SHARE} * size(
-        slice(array_sort(array_union(x, one)), 1, {SKETCH})))"""
-    # State: groups of sketches that are linked by near ones.
-    return some.groupBy("leaf", "template", "needed").agg(
-        F.collect_list("sketch").alias("sketches")).selectExpr(
-        "leaf", "template", "needed", f"""size(aggregate(
-            sketches, cast(array() as array<array<array<bigint>>>), (groups, one) -> concat(
-              filter(groups, g -> not {near}),
-              array(concat(array(one), flatten(filter(groups, g -> {near}))))))) as documents""")
+    keyed = _likely(texts.select(F.xxhash64("text").alias("text_key"), "text"), keys, "text_key")
+    sketches = stored(_sketches(keyed).join(keys.hint("merge"), "text_key", "left_semi")
+                      .dropDuplicates(["text_key"]), "line-sketches")
+    hashes = sketches.select("text_key", F.size("sketch").alias("size"),
+                             F.explode("sketch").alias("shingle"))
+    shared = stored(hashes.groupBy("shingle").agg(F.count("*").alias("texts"))
+                    .where("texts > 1"), "line-shingles")
+    return (hashes.join(shared.hint("merge"), "shingle").groupBy("text_key", "size")
+            .agg(F.sort_array(F.collect_list("texts"), asc=False).alias("texts"))  # SKETCH at most
+            .withColumn("least", F.ceil(F.col("size") * NEAR_SHARE).cast("int"))
+            .where(F.size("texts") >= F.col("least"))
+            .selectExpr("text_key", "texts[least - 1] as copies"))
 
 
 def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines of recurring templates: text_key and line_keys, an array, for
     each text that has any. ``texts`` has column text."""
     lines = _lines(texts)
-    needed = F.when(F.size("words") > LONG_WORDS, min(LONG_DOCS, min_docs)).otherwise(min_docs)
-    leaves = stored(lines.groupBy("leaf", "text_key").agg(F.first(needed).alias("needed"))
+    needed = F.when(F.col("n") > LONG_WORDS, min(LONG_DOCS, min_docs)).otherwise(min_docs)
+    leaves = stored(lines.select("leaf", "text_key", needed.alias("needed")).distinct()
                     .groupBy("leaf", "needed").count().where("count >= needed")
                     .select("leaf", "needed"), "line-leaves")
-    seen = stored(lines.join(leaves, "leaf").dropDuplicates(["leaf", "line_key", "text_key"]),
-                  "line-candidates")
+    seen = stored(_likely(lines, leaves, "leaf").join(leaves.hint("merge"), "leaf")
+                  .dropDuplicates(["leaf", "line_key", "text_key"]), "line-candidates")
     # Each distinct line once, weighted by its texts, so that a frequent line is one row.
-    distinct = stored(seen.groupBy("leaf", "line_key", "needed").agg(
-        F.count("*").alias("texts"), F.first("words").alias("words")), "line-distinct")
+    distinct = stored(seen.groupBy("leaf", "line_key", "needed", "n").agg(
+        F.count("*").alias("texts"), F.first("line").alias("line")).withColumn(
+        "words", _words(F.col("line"))).withColumn(
+        "plain", F.size(F.filter("words", lambda w: w != FIELD))).drop("line"), "line-distinct")
     words = distinct.select(
-        "leaf", "line_key", "needed", "texts", F.size("words").alias("n"),
-        F.size(F.filter("words", lambda w: ~w.rlike("[0-9]"))).alias("plain"),
-        F.posexplode("words").alias("at", "word")).where(~F.col("word").rlike("[0-9]")).withColumn(
+        "leaf", "line_key", "needed", "texts", "n", "plain",
+        F.posexplode("words").alias("at", "word")).where(F.col("word") != FIELD).withColumn(
         "word", F.xxhash64("at", "word")).drop("at")
     common = stored(words.groupBy("leaf", "word", "needed").agg(F.sum("texts").alias("seen"))
                     .where("seen >= needed").select("leaf", "word", "seen"), "line-constants")
@@ -115,15 +140,18 @@ def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         "line-templates")
     placed = seen.select("leaf", "line_key", "text_key", "needed").join(
         templates, ["leaf", "line_key"])
-    shared = (placed.groupBy("leaf", "template", "needed", "text_key").agg(F.lit(1).alias("one"))
-              .groupBy("leaf", "template", "needed").count().where("count >= needed")
-              .select("leaf", "template", F.col("count").alias("texts")))
-    held = stored(placed.join(shared, ["leaf", "template"]), "line-shared")
-    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text").join(
-        held.select("text_key").distinct(), "text_key", "left_semi")
-    sketches = stored(_sketches(keyed).dropDuplicates(["text_key"]), "line-sketches")
-    recurring = stored(_documents(held, sketches).where("documents >= needed")
-                       .select("leaf", "template"), "line-recurring")
+    pairs = placed.select("leaf", "template", "needed", "text_key").distinct()
+    shared = (pairs.groupBy("leaf", "template", "needed").count().where("count >= needed")
+              .select("leaf", "template"))
+    held = stored(placed.join(shared, ["leaf", "template"], "left_semi"), "line-shared")
+    copies = stored(_copies(texts, held.select("text_key").distinct()), "line-copies")
+    share = 1 / F.coalesce("copies", F.lit(1))
+    # Shares of a group of copies add up to about one, hence the half.
+    recurring = stored(
+        held.select("leaf", "template", "needed", "text_key").distinct()
+        .join(copies, "text_key", "left").groupBy("leaf", "template", "needed")
+        .agg(F.sum(share).alias("documents")).where("documents > needed - 0.5D")
+        .select("leaf", "template"), "line-recurring")
     return (held.join(recurring, ["leaf", "template"], "left_semi")
             .groupBy("text_key").agg(F.collect_set("line_key").alias("line_keys")))
 

@@ -128,6 +128,20 @@ def test_long_lines_recur_from_two_documents_but_not_in_near_copies(spark):
     assert dropped(spark, [f"{x}\n{passage}" for x in own] + copies) == own + copies
 
 
+@pytest.mark.parametrize("group", [3, 40, 90])
+def test_copies_count_as_one_document_however_many(spark, group):
+    rng = random.Random(15)
+    lines = [made_up_text("de", rng, 12) for _ in range(2)]
+    own = [made_up_text("en", rng, 60) for _ in range(4)]
+    copied = made_up_text("en", rng, 150)
+    copies = [f"{copied} seen{i}" for i in range(group)]
+    # The first line is in four documents and the group, the second in three and the group.
+    texts = [f"{x}\n{lines[0]}" + f"\n{lines[1]}" * (i > 0) for i, x in enumerate(own)]
+    got = dropped(spark, texts + [f"{x}\n{lines[0]}\n{lines[1]}" for x in copies])
+    assert got == [x + f"\n{lines[1]}" * (i > 0) for i, x in enumerate(own)] + [
+        f"{x}\n{lines[1]}" for x in copies]
+
+
 def test_rows_of_numbers_stay(spark):
     rng = random.Random(14)
     texts = [f"{made_up_text('en', rng, 20)}\n{i} {i * 7} 45\nTotal {i} {i + 3} 9" for i in range(9)]
