@@ -51,16 +51,19 @@ def _words(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Every line with a word: the text's and the line's hash, the line and its leaf."""
-    lines = (texts.select(F.xxhash64("text").alias("text_key"),
-                          F.explode(F.split("text", "\n")).alias("line"))
-             .select("text_key", F.btrim("line", F.lit(BLANKS)).alias("line"))
-             .where("line <> ''")
-             .select("text_key", "line", F.xxhash64("line").alias("line_key"),
-                     F.size(F.split("line", SPACE)).alias("n"),
-                     _words(F.regexp_extract("line", rf"^(?:\S+\s*){{1,{LEAD_WORDS}}}", 0))
-                     .alias("lead")))
-    return lines.withColumn("leaf", F.xxhash64("n", F.slice("lead", 1, LEAD_WORDS))).drop("lead")
+    """Every line with a word: text_key and line_key, hashes of both, and the line."""
+    return (texts.select(F.xxhash64("text").alias("text_key"),
+                         F.explode(F.split("text", "\n")).alias("line"))
+            .select("text_key", F.btrim("line", F.lit(BLANKS)).alias("line"))
+            .where("line <> ''").withColumn("line_key", F.xxhash64("line")))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """text_key and line_key of every line with n, its number of words, and its leaf."""
+    lead = _words(F.regexp_extract("line", rf"^(?:\S+\s*){{1,{LEAD_WORDS}}}", 0))
+    return lines.select("text_key", "line_key", F.size(F.split("line", SPACE)).alias("n"),
+                        lead.alias("lead")).select(
+        "text_key", "line_key", "n", F.xxhash64("n", F.slice("lead", 1, LEAD_WORDS)).alias("leaf"))
 
 
 def _likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -73,8 +76,9 @@ def _likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
                         F.bitmap_bit_position(bit).alias("bit_"))
             .repartition("part_").groupBy("part_")
             .agg(F.bitmap_construct_agg("bit_").alias("bits_")))
-    placed = rows.withColumns({"part_": F.bitmap_bucket_number(bit),
-                               "bit_": F.bitmap_bit_position(bit)})
+    # Never null, so that no null filter computes the key a second time.
+    placed = rows.withColumns({"part_": F.coalesce(F.bitmap_bucket_number(bit), F.lit(0)),
+                               "bit_": F.coalesce(F.bitmap_bit_position(bit), F.lit(0))})
     return placed.join(F.broadcast(bits), "part_").where("""
         shiftright(cast(conv(hex(substring(bits_, cast(bit_ div 8 + 1 as int), 1)), 16, 10) as int),
                    cast(bit_ % 8 as int)) % 2 = 1""").select(*rows.columns)
@@ -82,11 +86,12 @@ def _likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def _sketches(texts: DataFrame) -> DataFrame:
     """text_key and sketch, the smallest hashes of the text's shingles, for each text."""
-    low = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = texts.select("text_key", F.split(F.btrim(low, F.lit(BLANKS)), SPACE).alias("w"))
+    words = texts.select("text_key", F.split(F.btrim(F.lower("text"), F.lit(BLANKS)), SPACE)
+                         .alias("w"))
+    shingle = ", ".join(f"get(w, i + {k})" for k in range(SHINGLE_WORDS))
     return words.selectExpr("text_key", f"""slice(sort_array(array_distinct(
-        transform(sequence(1, greatest(1, size(w) - {SHINGLE_WORDS - 1})),
-                  i -> xxhash64(slice(w, i, {SHINGLE_WORDS}))))), 1, {SKETCH}) as sketch""")
+        transform(sequence(0, greatest(0, size(w) - {SHINGLE_WORDS})),
+                  i -> xxhash64({shingle})))), 1, {SKETCH}) as sketch""")
 
 
 def _copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -113,14 +118,17 @@ def recurring_lines(texts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     each text that has any. ``texts`` has column text."""
     lines = _lines(texts)
     needed = F.when(F.col("n") > LONG_WORDS, min(LONG_DOCS, min_docs)).otherwise(min_docs)
-    leaves = stored(lines.select("leaf", "text_key", needed.alias("needed")).distinct()
+    keys = stored(_placed(lines), "line-keys")
+    leaves = stored(keys.select("leaf", "text_key", needed.alias("needed")).distinct()
                     .groupBy("leaf", "needed").count().where("count >= needed")
                     .select("leaf", "needed"), "line-leaves")
-    seen = stored(_likely(lines, leaves, "leaf").join(leaves.hint("merge"), "leaf")
-                  .dropDuplicates(["leaf", "line_key", "text_key"]), "line-candidates")
+    seen = stored(keys.join(leaves, "leaf").distinct(), "line-candidates")
     # Each distinct line once, weighted by its texts, so that a frequent line is one row.
-    distinct = stored(seen.groupBy("leaf", "line_key", "needed", "n").agg(
-        F.count("*").alias("texts"), F.first("line").alias("line")).withColumn(
+    counted = stored(seen.groupBy("leaf", "line_key", "needed", "n").agg(
+        F.count("*").alias("texts")), "line-counts")
+    worded = _likely(lines.select("line_key", "line"), counted, "line_key").dropDuplicates(
+        ["line_key"])
+    distinct = stored(counted.join(worded, "line_key").withColumn(
         "words", _words(F.col("line"))).withColumn(
         "plain", F.size(F.filter("words", lambda w: w != FIELD))).drop("line"), "line-distinct")
     words = distinct.select(
