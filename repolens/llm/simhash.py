@@ -211,9 +211,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
     kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp"))
                           .alias("unnamed")).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("k"))
-    kept = stored(kept.select(F.col("k.doc_id").alias("kept_id"),
-                              F.col("k.text_key").alias("kept_key")), "simhash-kept")
-    key = F.xxhash64(text_col)
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]) & (key == kept["kept_key"]),
-                     "left_semi")
-    return rows.dropDuplicates([id_col, text_col])
+    keys = ["kept_id_", "kept_key_"]  # shared by join and repeats, so texts are moved once
+    kept = stored(kept.select(F.xxhash64("k.doc_id").alias(keys[0]),
+                              F.col("k.text_key").alias(keys[1])), "simhash-kept")
+    keyed = docs.withColumns({keys[0]: F.xxhash64(id_col), keys[1]: F.xxhash64(text_col)})
+    return keyed.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select(
+        *docs.columns)
