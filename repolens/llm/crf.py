@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"  # language of a text without letters
 GRAMS = (1, 2, 3, 4)  # characters in a word's n-grams
 BUCKETS = 1 << 17  # of hashed features
-CHAIN_WORDS = 256  # longer lines are labelled in pieces of so many words
+PIECE_WORDS = 256  # of a line, that are followed word by word; messages link the pieces
 BATCH_BYTES = 8 << 20  # of text that is labelled together
 TRAIN_DOCS = 300  # per language, each of TRAIN_DOC_CHARS at most
 TRAIN_DOC_CHARS = 50_000
@@ -94,6 +94,44 @@ def word_scores(features: list[tuple[np.ndarray, np.ndarray]], n: int,
                      for w in weights], 1)
 
 
+def _pieces(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Chains cut after PIECE_WORDS words: starts, lengths, and each piece's number in its chain."""
+    count = -(-lengths // PIECE_WORDS)
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    first = np.repeat(starts, count) + number * PIECE_WORDS
+    return first, np.minimum(PIECE_WORDS, np.repeat(starts + lengths, count) - first), number
+
+
+def _links(seen: np.ndarray, starts: np.ndarray, lengths: np.ndarray, number: np.ndarray,
+           step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The messages that reach each piece from the words before it and after it.
+
+    Each piece of a long chain becomes one matrix, from the language before it to
+    that of its last word, so a chain is followed piece by piece.
+    """
+    before, after = np.ones((2, len(starts), len(step)))
+    at = np.flatnonzero((number > 0) | (np.append(number[1:], 0) > 0))
+    if not len(at):
+        return before, after
+    first, size, number = starts[at], lengths[at], number[at]
+    through = np.where(number[:, None, None] > 0, step, np.eye(len(step))) * seen[first, None]
+    for t in range(1, size.max()):
+        on = np.flatnonzero(size > t)
+        x = (through[on] @ step) * seen[first[on] + t, None]
+        through[on] = x / x.sum((1, 2), keepdims=True)
+    levels = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
+    came, follows = before[at], after[at]
+    for i in levels[1:]:
+        x = np.einsum("ij,ijk->ik", came[i - 1], through[i - 1])
+        came[i] = x / x.sum(1, keepdims=True)
+    for i in levels[:0:-1]:
+        x = np.einsum("ijk,ik->ij", through[i], follows[i])
+        follows[i - 1] = x / x.sum(1, keepdims=True)
+    before[at] = np.where(number[:, None] > 0, came @ step, 1)
+    after[at] = follows
+    return before, after
+
+
 def forward_backward(score: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
                      step: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scaled forward and backward messages of chains that lie one after the other.
@@ -103,14 +141,17 @@ def forward_backward(score: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     to forward * backward. The third array is the words' own evidence.
     """
     seen = np.exp(score - score.max(1, keepdims=True))
+    starts, lengths, number = _pieces(starts, lengths)
+    before, after = _links(seen, starts, lengths, number, step)
+    ahead, behind = np.empty_like(seen), np.ones_like(seen)
+    behind[starts + lengths - 1] = after
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
+    starts, lengths, before = starts[order], lengths[order], before[order]
     active = [int(np.searchsorted(-lengths, -t, "left")) for t in range(lengths[0])] \
         if len(lengths) else []
-    ahead, behind = np.empty_like(seen), np.ones_like(seen)
     for t, n in enumerate(active):
         at = starts[:n] + t
-        x = seen[at] if t == 0 else (x[:n] @ step) * seen[at]
+        x = (before if t == 0 else x[:n] @ step) * seen[at]
         x /= x.sum(1, keepdims=True)
         ahead[at] = x
     for t in range(len(active) - 1, 0, -1):
@@ -121,13 +162,9 @@ def forward_backward(score: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
 
 
 def chains(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the chains: lines, cut after CHAIN_WORDS words."""
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    sizes = np.diff(first, append=len(line))
-    pieces = -(-sizes // CHAIN_WORDS)
-    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(first, pieces) + number * CHAIN_WORDS
-    return starts, np.minimum(CHAIN_WORDS, np.repeat(first + sizes, pieces) - starts)
+    """Starts and lengths of the lines."""
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    return starts, np.diff(starts, append=len(line))
 
 
 def fit(texts: list[str], languages: list[str], seed: int = 0) -> Model:

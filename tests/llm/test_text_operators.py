@@ -35,10 +35,12 @@ def test_languages_of_held_out_and_switched_texts():
     assert best.tolist() == [1, -1, -1, -1, -1] and 0.5 < score[0] < 0.75 and 1 <= switches[0] <= 5
 
 
-def test_forward_backward_equals_enumeration():
+@pytest.mark.parametrize("piece", [256, 1, 2, 3])
+def test_forward_backward_equals_enumeration(monkeypatch, piece):
+    monkeypatch.setattr(crf, "PIECE_WORDS", piece)  # so that chains are cut and linked again
     rng = np.random.default_rng(0)
-    score, moves = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
-    starts, lengths = np.array([0, 3]), np.array([3, 2])
+    score, moves = rng.normal(size=(13, 2)), rng.normal(size=(2, 2))
+    starts, lengths = np.array([0, 3, 10, 11]), np.array([3, 7, 1, 2])
     ahead, behind, _ = crf.forward_backward(score, starts, lengths, np.exp(moves))
     got = ahead * behind
     got /= got.sum(1, keepdims=True)
