@@ -18,11 +18,15 @@ BLOCK, ALLOW, WITHDRAWN = "block", "allow", "withdrawn"
 
 
 def _bare(url: Column) -> Column:
-    """A URL or list entry in lower case without scheme, user, port, query and final slash."""
-    bare = F.regexp_replace(F.lower(F.btrim(url)), r"^[a-z][a-z0-9+.\-]*://", "")
+    """A URL or list entry without scheme, user, port, query and final slash.
+
+    The host is in lower case and without a final dot; paths keep their case.
+    """
+    bare = F.regexp_replace(F.btrim(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://", "")
     bare = F.regexp_replace(bare, r"[?#].*$", "")
     bare = F.regexp_replace(bare, r"^[^/@]*@", "")
-    return F.regexp_replace(F.regexp_replace(bare, r"^([^/:]*)\.?:[0-9]*", "$1"), r"/+$", "")
+    host = F.rtrim(F.lower(F.regexp_extract(bare, r"^(\[[^\]/]*\]|[^/:]*)", 1)), F.lit("."))
+    return F.concat(host, F.regexp_replace(F.regexp_replace(bare, r"^[^/]*", ""), r"/+$", ""))
 
 
 def with_names(rows: DataFrame, url_col: str) -> DataFrame:

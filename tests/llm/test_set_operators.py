@@ -165,13 +165,16 @@ def test_captures_meet_the_list_of_their_day(spark):
         ("bad.example", "block", day(20)), ("bad.example/good", "allow", day(1)),
         ("news.example/ads/", "block", day(1)), ("x.example", "block", day(3)),
         ("x.example", "withdrawn", day(3)), (None, "block", day(1)), ("y.example", "odd", day(1)),
+        ("OK.example./Private", "block", day(1)),
     ], "name string, verdict string, listed_at timestamp")
     captures = [("http://www.bad.example/a", day(4), False), ("http://bad.example:80/", day(5), True),
                 ("https://u@bad.example/a?b", day(9), True), ("http://bad.example/a", day(10), False),
                 ("http://BAD.example/a", day(21), True), ("http://bad.example/good/x", day(21), False),
                 ("http://notbad.example/", day(6), False), ("http://news.example/ads/1", day(2), True),
                 ("http://x.example", day(3), True), (None, day(3), False), ("http://x.example", None, False),
-                ("http://x.example", day(3), True), ("", day(3), False)]
+                ("http://x.example", day(3), True), ("", day(3), False),
+                ("http://bad.example./x", day(21), True), ("http://bad.example.:80/x", day(21), True),
+                ("http://ok.example/private", day(2), False), ("http://ok.example/Private/1", day(2), True)]
     table = spark.createDataFrame([(i, *c) for i, c in enumerate(captures)],
                                   "name long, url string, fetched_at timestamp, expected boolean")
     got = url_lists.judge_captures(table, entries).collect()
