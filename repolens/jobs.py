@@ -18,6 +18,7 @@ from . import stored_tables
 from .functions import columns as C
 from .plans import activity as A
 from .plans import approx as AP
+from .plans import completeness as CM
 from .plans import coupling as CP
 from .plans import issues as I
 from .plans import learning as ML
@@ -307,6 +308,12 @@ def late_landed_files(spark: SparkSession, folder: str, max_delay_days: int = 90
                                X.read_landed_files(spark, folder), max_delay_days)
 
 
+def incomplete_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Log exports that lack commits which other exports hold."""
+    return CM.incomplete_exports(commits_origin_table(spark, folder),
+                                 X.read_landed_files(spark, folder))
+
+
 # Co-change.
 
 def co_changed_file_pairs(spark: SparkSession, folder: str, min_commits: int = 5) -> DataFrame:
