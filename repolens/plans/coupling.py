@@ -4,13 +4,16 @@ Commits are first reduced to one row per distinct set of changed paths (or
 directories) with the number of commits that have it, so repeated records and
 recurring change sets are expanded into pairs once. For file pairs, paths
 that occur in fewer than ``min_commits`` commits cannot be in a reported pair
-and are removed before any pair is formed. Large change sets are cut into
-blocks, and every pair of blocks is its own row, shuffled on its own, so a
-commit with thousands of files spreads its pairs over many tasks.
+and are removed before any pair is formed; the rest are numbered. The numbers
+fall into groups, and every pair of groups is a cell. Each cell gets its part of
+every change set and counts its pairs where it forms them, so pairs are never
+shuffled, and a commit with thousands of files spreads over many tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,49 +22,51 @@ from ..operators import graph
 from ..operators.pairs import unordered_pairs
 from ..session import shared_dir
 
-DEFAULT_BLOCK = 256
-
+DEFAULT_BLOCK = 1 << 20  # pairs that one task counts, about
 
-def _set_id(s: Column) -> Column:
-    # A content hash of the sorted set; 256 bits make collisions negligible.
-    return F.sha2(F.to_json(s), 256)
 
-
-def _block_pairs(sets: DataFrame, block: int) -> DataFrame:
-    """Expand weighted sorted sets (set_id, s, w) into weighted pairs (a, b, w)."""
-    pieces = F.transform(F.sequence(F.lit(0), F.ceil(F.size("s") / block).cast("int") - 1),
-                         lambda i: F.slice("s", i * block + 1, F.lit(block)))
-    within = sets.select("w", F.explode(pieces).alias("x")).select(
-        F.explode(unordered_pairs("x")).alias("p"), "w").select("p.a", "p.b", "w")
-    # Only sets of several blocks have pairs across blocks; each task gets the two it needs.
-    parts = sets.where(F.size("s") > block).select("set_id", "w", F.posexplode(pieces))
-    left = parts.toDF("set_id", "w", "i", "x").repartition("set_id", "i")
-    right = parts.toDF("other_id", "other_w", "j", "y")
-    cells = left.join(right, (F.col("set_id") == F.col("other_id")) & (F.col("i") < F.col("j")))
-    across = (cells.select("x", "y", "w").withColumn("a", F.explode("x"))
-              .select("a", F.explode("y").alias("b"), "w"))
-    return within.unionByName(across)
+def _cells(sets: DataFrame) -> DataFrame:
+    """The parts of weighted sets (parts, w) that meet in each cell (g, h): numbers x and y."""
+    first = sets.select("w", "parts", F.explode("parts").alias("p"))
+    both = first.select("w", "p", F.explode(F.filter(
+        "parts", lambda q: q["g"] >= F.col("p.g"))).alias("q"))
+    return both.select(F.col("p.g").alias("g"), F.col("q.g").alias("h"), "w",
+                       F.col("p.x").alias("x"), F.col("q.x").alias("y")).where(
+        "g < h or size(x) > 1")
 
 
 def co_changed_file_pairs(commits: DataFrame, min_commits: int = 5,
                           block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Pairs of paths changed together in at least ``min_commits`` commits."""
+    """Pairs of paths changed together in at least ``min_commits`` commits.
+
+    There are as many cells as give each about ``block`` pairs to count.
+    """
     shared_dir(commits.sparkSession)
     sets = (commits.select(F.array_sort(F.array_distinct("files.path")).alias("s"))
             .where(F.size("s") >= 2)
             .groupBy("s").agg(F.count(F.lit(1)).alias("w"))
-            .withColumn("set_id", _set_id(F.col("s"))).checkpoint())
+            .withColumn("set_id", F.monotonically_increasing_id()).checkpoint())
     members = sets.select("set_id", "w", F.explode("s").alias("path"))
-    frequent = (members.groupBy("path").agg(F.sum("w").alias("n"))
-                .where(F.col("n") >= min_commits).select("path"))
-    kept = (members.join(frequent, "path", "inner")
-            .groupBy("set_id", "w")
-            .agg(F.array_sort(F.collect_list("path")).alias("s"))
-            .where(F.size("s") >= 2))
-    return (_block_pairs(kept, block)
-            .groupBy(F.col("a").alias("file_a"), F.col("b").alias("file_b"))
-            .agg(F.sum("w").alias("commits"))
-            .where(F.col("commits") >= min_commits))
+    total = sets.agg(F.sum(F.size("s") * (F.size("s") - F.lit(1.0)) / 2)).first()[0] or 0
+    groups = math.ceil(math.sqrt(2 * total / block)) or 1
+    # Written once, so that the numbers stay the same wherever they are used.
+    numbered = (members.groupBy("path").agg(F.sum("w").alias("n"))
+                .where(F.col("n") >= min_commits)
+                .select("path", F.monotonically_increasing_id().alias("id")).checkpoint())
+    kept = (members.join(numbered, "path")
+            .groupBy("set_id", "w", (F.col("id") % groups).alias("g"))
+            .agg(F.collect_list("id").alias("x"))
+            .groupBy("set_id", "w").agg(F.collect_list(F.struct("g", "x")).alias("parts")))
+    # A pair lies in one cell only, so the cells count their pairs without another shuffle.
+    pairs = (_cells(kept).repartition(groups * (groups + 1) // 2, "g", "h")
+             .select("g", "h", "w", "y", F.explode("x").alias("a"))
+             .select("g", "h", "w", "a", F.explode("y").alias("b"))
+             .where("g < h or a < b")
+             .groupBy("g", "h", "a", "b").agg(F.sum("w").alias("commits"))
+             .where(F.col("commits") >= min_commits))
+    named = pairs.join(numbered.toDF("path_a", "a"), "a").join(numbered.toDF("path_b", "b"), "b")
+    return named.select(F.least("path_a", "path_b").alias("file_a"),
+                        F.greatest("path_a", "path_b").alias("file_b"), "commits")
 
 
 def _workspace_sets(commits: DataFrame) -> DataFrame:

@@ -72,6 +72,18 @@ def test_co_change_blocks_give_the_same_pairs(spark, small_folder):
     assert whole and sorted(whole) == sorted(split)
 
 
+def test_co_change_shuffles_paths_rather_than_pairs(spark):
+    files = [(f"lib/{i}", 1, 0) for i in range(400)]
+    commits = spark.createDataFrame(
+        [(files,)] * 2, "files array<struct<path:string,added:int,removed:int>>")
+    pairs = coupling.co_changed_file_pairs(commits, min_commits=2, block=20_000)
+    assert pairs.where("file_a < file_b and commits = 2").count() == 400 * 399 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # Below the expansion into pairs lies the last shuffle before they are counted.
+    counted = plan.index("HashAggregate(keys=[g#")
+    assert "Exchange" not in plan[counted:plan.rindex("Generate explode(x#")]
+
+
 def test_workspace_coupling_components(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     pairs = jobs.workspace_coupling(spark, folder).collect()
