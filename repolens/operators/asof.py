@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..stored_tables import written_once
 
 
 def last_before(questions: DataFrame, events: DataFrame, keys: Sequence[str], width: int,
@@ -25,13 +25,12 @@ def last_before(questions: DataFrame, events: DataFrame, keys: Sequence[str], wi
     time of the question counts if ``inclusive``.
     """
     keys = list(keys)
-    shared_dir(questions.sparkSession)
     own = [c for c in questions.columns if c not in (*keys, "at")]
     event = F.struct("at", *[c for c in events.columns if c not in (*keys, "at")])
-    rows = (questions.select(*keys, "at", F.struct(F.lit(1).alias("one"), *own).alias("asked"))
-            .unionByName(events.select(*keys, "at", event.alias("event")),
-                         allowMissingColumns=True)
-            .withColumn("span", F.floor(F.col("at") / width)).checkpoint())
+    rows = written_once(
+        questions.select(*keys, "at", F.struct(F.lit(1).alias("one"), *own).alias("asked"))
+        .unionByName(events.select(*keys, "at", event.alias("event")), allowMissingColumns=True)
+        .withColumn("span", F.floor(F.col("at") / width)), "as-of")
     order = F.col("asked").isNotNull() == F.lit(inclusive)  # false comes first
     seen = (Window.partitionBy(*keys, "span").orderBy("at", order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

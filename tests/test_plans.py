@@ -57,6 +57,11 @@ def test_issue_scan_reads_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<path:string,landed_at:timestamp>" in plan
 
 
+@pytest.mark.parametrize("name", ["effort_per_story"])
+def test_logs_are_parsed_once_before_the_search_for_earlier_commits(spark, folder, name):
+    assert "log_lines" not in _plan(getattr(jobs, name)(spark, folder))
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, folder):
     plan = _plan(jobs.top_changed_files_per_workspace(spark, folder))
     assert "WindowGroupLimit" in plan
