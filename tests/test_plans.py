@@ -57,7 +57,7 @@ def test_issue_scan_reads_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<path:string,landed_at:timestamp>" in plan
 
 
-@pytest.mark.parametrize("name", ["effort_per_story"])
+@pytest.mark.parametrize("name", ["defect_suspect_commits", "effort_per_story"])
 def test_logs_are_parsed_once_before_the_search_for_earlier_commits(spark, folder, name):
     assert "log_lines" not in _plan(getattr(jobs, name)(spark, folder))
 
