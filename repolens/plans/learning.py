@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..session import shared_dir
-from .links import KEY
+from ..stored_tables import written_once
+from .links import KEY, with_fixes
 from .reports import changes
 
 DEFECT = "Defect"
@@ -99,36 +100,41 @@ def file_period_history(commits: DataFrame, latest: DataFrame, type: str = DEFEC
     """Per file and quarter since its first change: the quarter's activity and the history so far.
 
     Quarters without a change count too, up to the newest quarter of all files.
-    label is 1 when the file receives a defect-fix change in the next quarter.
+    label is 1 when the file receives a defect-fix change in the next quarter. Totals are
+    summed over the quarters with changes; those without follow from the one before them,
+    and are added last, so that they are neither shuffled nor sorted.
     """
-    fixes = (latest.where(F.col("type") == type).select(*KEY).distinct()
-             .withColumn("is_fix", F.lit(True)))
     # Changes are reduced per (file, quarter, author, issue key) before they
     # meet the issues, so a hot key crosses the join as a few rows.
     per_key = (changes(commits)
                .groupBy(F.col("path").alias("file"), _period().alias("period"), "author", *KEY)
                .agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.col("added").cast("bigint") + F.col("removed")).alias("lines")))
-    ch = per_key.join(fixes, list(KEY), "left")
-    panel = (ch.groupBy("file", "period")
-             .agg(F.sum("n").alias("changes"),
-                  F.sum(F.when(F.col("is_fix"), F.col("n")).otherwise(0)).alias("fix_changes"),
-                  F.count_distinct("author").alias("authors"),
-                  F.sum("lines").alias("churn")))
-    newest = panel.agg(F.max("period").alias("newest"))
-    quarters = (panel.groupBy("file").agg(F.min("period").alias("first")).join(newest, F.lit(True))
-                .select("file", F.explode(F.sequence("first", "newest")).alias("period")))
-    panel = quarters.join(panel, ["file", "period"], "left").fillna(
-        0, ["changes", "fix_changes", "authors", "churn"])
-    upto = Window.partitionBy("file").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
-    hist = (panel
-            .withColumn("total_changes", F.sum("changes").over(upto))
-            .withColumn("total_fix_changes", F.sum("fix_changes").over(upto))
-            .withColumn("active_periods", F.count_if(F.col("changes") > 0).over(upto)))
-    nxt = panel.select("file", (F.col("period") - 1).alias("period"),
-                       (F.col("fix_changes") > 0).cast("double").alias("label"))
-    return hist.join(nxt, ["file", "period"], "left").withColumn(
-        "label", F.coalesce("label", F.lit(0.0)))
+    ch = with_fixes(per_key, latest, type, "file")
+    panel = written_once(
+        ch.where(F.col("period").isNotNull()).groupBy("file", "period")
+        .agg(F.sum("n").alias("changes"),
+             F.sum(F.when(F.col("is_fix"), F.col("n")).otherwise(0)).alias("fix_changes"),
+             F.count_distinct("author").alias("authors"),
+             F.coalesce(F.sum("lines"), F.lit(0)).alias("churn")), "file-quarters")
+    newest = panel.agg(F.max("period")).first()[0]
+    order = Window.partitionBy("file").orderBy("period")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    following = F.lead(F.struct("period", "fix_changes")).over(order)
+    known = (panel
+             .withColumn("total_changes", F.sum("changes").over(upto))
+             .withColumn("total_fix_changes", F.sum("fix_changes").over(upto))
+             .withColumn("active_periods", F.count(F.lit(1)).over(upto))
+             .withColumn("following", following))
+    until = F.coalesce(F.col("following.period") - 1, F.lit(newest).cast("int"))
+    own = [F.when(F.col("quarter") == F.col("period"), F.col(c)).otherwise(0).alias(c)
+           for c in ("changes", "fix_changes", "authors", "churn")]
+    fixed_next = (F.col("quarter") == F.col("following.period") - 1) & (
+        F.col("following.fix_changes") > 0)
+    return known.withColumn("quarter", F.explode(F.sequence("period", until))).select(
+        "file", F.col("quarter").alias("period"), *own,
+        "total_changes", "total_fix_changes", "active_periods",
+        F.coalesce(fixed_next.cast("double"), F.lit(0.0)).alias("label"))
 
 
 def defect_prone_files_forecast(commits: DataFrame, latest: DataFrame, type: str = DEFECT,
@@ -146,7 +152,7 @@ def defect_prone_files_forecast(commits: DataFrame, latest: DataFrame, type: str
     if until is not None:
         commits = (commits.join(until.toDF("until_"), F.lit(True))
                    .where("until_ is null or time <= until_").drop("until_"))
-    hist = file_period_history(commits, latest, type).checkpoint()
+    hist = written_once(file_period_history(commits, latest, type), "file-history")
     last = hist.agg(F.max("period")).scalar()
     feats = [F.log1p(F.col(c).cast("double")).alias(c) for c in FORECAST_FEATURES]
     data = hist.select("file", "period", "label", *FORECAST_FEATURES,

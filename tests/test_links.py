@@ -9,6 +9,7 @@ import brute
 from compare import bag_diff, spark_rows
 from repolens import jobs
 from repolens.functions import columns as C
+from repolens.plans import links
 from repolens.sources import export_folder as X
 from pyspark.sql import functions as F
 
@@ -175,3 +176,22 @@ def test_linking_rate_per_author_month(spark, folder, tables):
     want = [(au, y, m, n, k, li, ("f", round(k / n, 9)), ("f", round(li / n, 9)))
             for (au, y, m), (n, k, li) in agg.items()]
     _same(spark_rows(jobs.linking_rate_per_author_month(spark, folder)), want)
+
+
+def test_changes_without_an_issue_key_are_spread_over_tasks(spark):
+    counts = spark.range(2000).selectExpr("concat('lib/', id) as path", "1 as n",
+                                          "cast(null as string) as project",
+                                          "cast(null as int) as story")
+    latest = spark.createDataFrame([("JPN", 1, "Defect")],
+                                   "project string, story int, type string")
+    flagged = links.with_fixes(counts, latest, "Defect", "path")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = flagged.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 2000
+    assert max(r["count"] for r in tasks) < 1000

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from repolens import jobs
+from repolens.plans import learning
 
 BATCH_JOBS = [
     "ingest_commit_log", "ingest_issue_export", "commit_record_quarantine",
@@ -62,6 +63,13 @@ def test_logs_are_parsed_once_before_the_search_for_earlier_commits(spark, folde
     assert "log_lines" not in _plan(getattr(jobs, name)(spark, folder))
 
 
+def test_quarters_without_changes_are_not_shuffled(spark, folder):
+    history = learning.file_period_history(jobs.commits_table(spark, folder),
+                                           jobs.latest_issues_table(spark, folder))
+    plan = _plan(history)
+    assert "Exchange" not in plan[:plan.index("Generate explode(sequence(")]
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, folder):
     plan = _plan(jobs.top_changed_files_per_workspace(spark, folder))
     assert "WindowGroupLimit" in plan
