@@ -28,7 +28,7 @@ UNKNOWN = "und"  # language of a text without letters
 GRAMS = (1, 2, 3, 4)  # characters in a word's n-grams
 BUCKETS = 1 << 17  # of hashed features
 PIECE_WORDS = 256  # of a line, that are followed word by word; messages link the pieces
-BATCH_BYTES = 8 << 20  # of text that is labelled together
+BATCH_BYTES = 2 << 20  # of text that is labelled together, in about 30 times its size of memory
 TRAIN_DOCS = 300  # per language, each of TRAIN_DOC_CHARS at most
 TRAIN_DOC_CHARS = 50_000
 TRAIN_WORDS = 200_000

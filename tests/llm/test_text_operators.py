@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -246,3 +247,19 @@ def test_feature_buckets_do_not_depend_on_neighbouring_words():
     alone, among = (list(crf.features_of(pa.array(w))) for w in (["tion"], ["xy", "tion", "a"]))
     for (_, one), (word, many) in zip(alone, among):
         assert sorted(one) == sorted(many[word == (0 if len(set(word)) == 1 else 1)])
+
+
+def test_labelling_a_full_batch_takes_little_memory():
+    rng = np.random.default_rng(0)
+    # Made-up words of random letters.
+    words = ["".join(map(chr, rng.integers(97, 123, 6))) for _ in range(20_000)]
+    model = crf.fit([" ".join(words[i::40]) for i in range(4)], list("abcd"))
+    text = " ".join(words)
+    texts = pa.array([text] * (crf.BATCH_BYTES // len(text)))
+    tracemalloc.start()
+    try:
+        crf.label(texts, model)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
