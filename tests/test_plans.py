@@ -6,6 +6,8 @@ import pytest
 
 from repolens import jobs
 from repolens.plans import learning
+from repolens.sources import commit_log as CL
+from repolens.sources import export_folder as X
 
 BATCH_JOBS = [
     "ingest_commit_log", "ingest_issue_export", "commit_record_quarantine",
@@ -63,6 +65,12 @@ def test_logs_are_parsed_once_before_the_search_for_earlier_commits(spark, folde
     assert "log_lines" not in _plan(getattr(jobs, name)(spark, folder))
 
 
+def test_lines_are_not_shuffled_again_to_fold_records(spark, folder):
+    plan = _plan(CL.parsed_commit_records(X.read_log_lines(spark, folder), with_text=True))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("rec_start" in line for line in dealt)
+
+
 def test_quarters_without_changes_are_not_shuffled(spark, folder):
     history = learning.file_period_history(jobs.commits_table(spark, folder),
                                            jobs.latest_issues_table(spark, folder))
