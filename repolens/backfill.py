@@ -3,7 +3,8 @@
 A state of the reports is what the files landed before a date give. All inputs are
 parsed once, and every row is marked with the first date that it belongs to. The
 rows of each date are counted once into summaries (``plans.summaries``), and the
-state on a date is the sum of the summaries up to it.
+state on a date is the sum of the summaries up to it. The sums of all dates are
+taken together, so that a summary is shuffled once and not for every date.
 """
 
 from __future__ import annotations
@@ -58,18 +59,19 @@ class _States:
 
     def reports(self, name: str, parameters: dict) -> list[DataFrame]:
         """One report on each of the dates."""
+        steps = range(len(self.dates))
         parts = []
         for i, part in enumerate(S.SUMMARIES[name].parts):
             table = self.tables[part.table]
             counts = reduce(DataFrame.unionByName, [
                 part.count(table.where(F.col("step") == n), **parameters)
-                .withColumn("step", F.lit(n)) for n in range(len(self.dates))])
+                .withColumn("step", F.lit(n)) for n in steps])
+            totals = S.running_totals(counts, "step", steps)
             place = f"{self.place}/{name}-{i}"
-            counts.write.partitionBy("step").parquet(place)
-            parts.append(self.spark.read.schema(counts.schema).parquet(place))
-        return [S.SUMMARIES[name].report(
-            *[S.merged([p.where(F.col("step") <= n).drop("step")]) for p in parts], **parameters)
-            for n in range(len(self.dates))]
+            totals.write.parquet(place)
+            totals = self.spark.read.schema(totals.schema).parquet(place)
+            parts.append([S.total_at(totals, n) for n in steps])
+        return [S.SUMMARIES[name].report(*[p[n] for p in parts], **parameters) for n in steps]
 
 
 def backfill_reports(spark: SparkSession, folder: str, dates: Iterable[dt.datetime] = YEARS,

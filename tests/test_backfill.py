@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 
 from compare import bag_diff, spark_rows
+from helpers import item_xml, log_lines_df, tracker_items_df
 from pyspark.sql import functions as F
 from repolens import backfill, jobs, publish
 
@@ -52,3 +53,19 @@ def test_changes_lead_from_the_old_report_to_the_new(spark, data_dir, scratch):
         assert added == after - before and removed == before - after
         assert tuple(r)[1:] == tuple(x.total() for x in (before, after, added, removed))
     assert any(r["added"] for r in rows) and any(r["removed"] for r in rows)
+
+
+def test_summaries_are_not_shuffled_for_every_date(spark, scratch):
+    commit = "=====\n{};ana;1300000000;JPN-1-x\n1\t2\tshop/a.java\n"
+    logs = {"old.commit": commit.format("a1"), "new.commit": commit.format("b2") * 2}
+    log_lines_df(spark, logs).write.parquet(f"{scratch}/log_lines.parquet")
+    tracker_items_df(spark, [("a.jira", item_xml("JPN-1"))]).write.parquet(
+        f"{scratch}/tracker_items.parquet")
+    days = [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2011, 2012, 2014)]
+    spark.createDataFrame([("old.commit", days[0]), ("new.commit", days[1]), ("a.jira", days[0])],
+                          "path string, landed_at timestamp").write.parquet(
+        f"{scratch}/landed_files.parquet")
+    reports = backfill._States(spark, scratch, days).reports("checkins_per_author", {})
+    assert [[tuple(r) for r in x.collect()] for x in reports] == [[], [("ana", 1)], [("ana", 3)]]
+    for report in reports:
+        assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
