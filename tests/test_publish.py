@@ -69,3 +69,11 @@ def test_strict_issue_ingest_fails_on_a_bad_item(spark):
         IE.ingest_issue_export(items, strict=True).count()
     assert IE.ingest_issue_export(items).count() == 1
     assert [r["reason"] for r in IE.issue_item_quarantine(items).collect()] == ["malformed_xml"]
+
+
+def test_rows_are_counted_without_reading_the_output(spark, scratch, monkeypatch):
+    monkeypatch.setattr(P, "read_back", None)
+    rows = spark.createDataFrame([("a\nb", 1), (None, None), ("c", 2), ("c", 2)],
+                                 "file string, checkins bigint")
+    assert P.publish(rows.orderBy("file"), scratch, "r") == 4
+    assert P.completed(spark, scratch) == {("r", ""): 4}
