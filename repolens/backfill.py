backfill_reports: count a summary once for all reports made from it

Symptom: backfill_reports read all commits and counted them again for the second report.
Evidence: two of its counting jobs had the same plan over the same stored commits.
Fix: the sums of a summary are stored once and read by every report that needs them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2304 -> 2100 s, shuffle 4.69 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 7.93 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 7429 -> 7122 s, shuffle 26.57 -> 26.56 GB, spill 0.00 -> 0.00 GB, read 62.04 -> 41.90 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 552 -> 552 MB; with hot keys, at 1 GB of input CPU 1907 -> 1838 s, shuffle 3.42 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 5.36 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -9,7 +9,9 @@ taken together, so that a summary is shuffled once and not for every date.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -47,7 +49,8 @@ class _States:
         for i in range(len(dates) - 1, -1, -1):
             before = F.lit(True) if dates[i] is None else F.col("landed_at") < F.lit(dates[i])
             step = F.when(before, i).otherwise(step)
-        self.tables = {}
+        self.tables, self.totals = {}, {}
+        self.locks = collections.defaultdict(threading.Lock)
         for name, rows, origin in (
                 ("commits", CL.commits_with_origin(X.read_log_lines(spark, folder)), "log_file"),
                 ("issues", IE.issues_with_origin(X.read_tracker_items(spark, folder)),
@@ -57,20 +60,26 @@ class _States:
             marked.write.partitionBy("step").parquet(f"{self.place}/{name}")
             self.tables[name] = spark.read.schema(marked.schema).parquet(f"{self.place}/{name}")
 
+    def _totals(self, part: S.Part, parameters: dict) -> DataFrame:
+        """A part's sums on all dates, counted once for all reports that are made from it."""
+        key = part, P.made_from(part.table, parameters)
+        with self.locks[key]:  # reports are computed side by side
+            if key not in self.totals:
+                table, steps = self.tables[part.table], range(len(self.dates))
+                counts = reduce(DataFrame.unionByName, [
+                    part.count(table.where(F.col("step") == n), **parameters)
+                    .withColumn("step", F.lit(n)) for n in steps])
+                totals = S.running_totals(counts, "step", steps)
+                place = f"{self.place}/totals-{uuid.uuid4().hex}"
+                totals.write.parquet(place)
+                self.totals[key] = self.spark.read.schema(totals.schema).parquet(place)
+            return self.totals[key]
+
     def reports(self, name: str, parameters: dict) -> list[DataFrame]:
         """One report on each of the dates."""
         steps = range(len(self.dates))
-        parts = []
-        for i, part in enumerate(S.SUMMARIES[name].parts):
-            table = self.tables[part.table]
-            counts = reduce(DataFrame.unionByName, [
-                part.count(table.where(F.col("step") == n), **parameters)
-                .withColumn("step", F.lit(n)) for n in steps])
-            totals = S.running_totals(counts, "step", steps)
-            place = f"{self.place}/{name}-{i}"
-            totals.write.parquet(place)
-            totals = self.spark.read.schema(totals.schema).parquet(place)
-            parts.append([S.total_at(totals, n) for n in steps])
+        parts = [[S.total_at(self._totals(part, parameters), n) for n in steps]
+                 for part in S.SUMMARIES[name].parts]
         return [S.SUMMARIES[name].report(*[p[n] for p in parts], **parameters) for n in steps]
 
 

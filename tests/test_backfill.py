@@ -69,3 +69,20 @@ def test_summaries_are_not_shuffled_for_every_date(spark, scratch):
     assert [[tuple(r) for r in x.collect()] for x in reports] == [[], [("ana", 1)], [("ana", 3)]]
     for report in reports:
         assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_made_from_one_summary_share_its_counts(spark, scratch):
+    lines = "=====\na1;ana;1300000000;JPN-1-x\n1\t2\tshop/a.java\n3\t4\tb.java\n"
+    log_lines_df(spark, {"a.commit": lines}).write.parquet(f"{scratch}/log_lines.parquet")
+    tracker_items_df(spark, [("a.jira", item_xml("JPN-1"))]).write.parquet(
+        f"{scratch}/tracker_items.parquet")
+    day = dt.datetime(2012, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("a.commit", day), ("a.jira", day)],
+                          "path string, landed_at timestamp").write.parquet(
+        f"{scratch}/landed_files.parquet")
+    states = backfill._States(spark, scratch, [day, None])
+    (_, all_projects), (_, each) = (states.reports(name, {}) for name in (
+        "commits_per_workspace", "commits_per_workspace_per_project"))
+    assert [tuple(r) for r in all_projects.collect()] == [("-unknown-", 1), ("shop", 1)]
+    assert [tuple(r) for r in each.collect()] == [("shop", "JPN", 1)]
+    assert set(all_projects.inputFiles()) == set(each.inputFiles())
